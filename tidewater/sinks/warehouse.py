@@ -100,6 +100,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.loads: list[LoadResult] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_literal(self.root + '/_catalog')}")
 
     @classmethod
@@ -201,10 +202,15 @@ class Warehouse:
         self.check_schema(table, df)
         staged = self.stage(table, df)
         if staged.n_rows == 0 and skip_empty:
-            return LoadResult(table, 0, False, None)
+            return self._record(LoadResult(table, 0, False, None))
         self.audit(staged, checks)
         self.publish(staged)
-        return LoadResult(table, staged.n_rows, True, staged.path)
+        return self._record(LoadResult(table, staged.n_rows, True, staged.path))
+
+    def _record(self, result: LoadResult) -> LoadResult:
+        """Keep the load report (rows written, published or not) of this warehouse's loads."""
+        self.loads.append(result)
+        return result
 
     def append(self, table: str, df: DataFrame) -> LoadResult:
         """Append a batch under the table's column list (by name, then table order)."""
@@ -213,7 +219,7 @@ class Warehouse:
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         ordered.observe(obs, F.count(F.lit(1)).alias("n")).write.insertInto(f"{self.database}.{table}")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        return LoadResult(table, int(obs.get["n"]), True, None)
+        return self._record(LoadResult(table, int(obs.get["n"]), True, None))
 
     def delete_where(self, table: str, predicate) -> LoadResult:
         """Rewrite the table without the rows matching ``predicate``.
@@ -253,7 +259,7 @@ class Warehouse:
         new_content = kept.unionByName(batch.select(*current.columns))
         staged = self.stage(table, new_content, partition_by=[partition_col])
         self.publish_partitions(staged, days)
-        return LoadResult(table, staged.n_rows, True, staged.path)
+        return self._record(LoadResult(table, staged.n_rows, True, staged.path))
 
     def publish_partitions(self, staged: Staged, partitions: DataFrame) -> None:
         """Repoint each listed partition at the staged folder, dropping emptied ones."""

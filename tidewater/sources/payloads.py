@@ -35,8 +35,9 @@ FLAT_COLUMNS = [
 ]
 
 
-def invalid_reason(daily: Column = F.col("daily")) -> Column:
+def invalid_reason(daily: Column | None = None) -> Column:
     """'null_daily', 'null_array', 'ragged' or NULL for a flattenable payload."""
+    daily = F.col("daily") if daily is None else daily
     n = F.size(daily["time"])
     any_null = None
     for name in REQUIRED_ARRAYS:
