@@ -72,7 +72,10 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def schema_difference(expected: T.StructType, actual: T.StructType) -> str | None:
-    """Describe the first difference in column names, order or types, or None."""
+    """Describe the first difference in column names or types, or None.
+
+    Columns are matched by name (writers bind by name), so order does not matter.
+    """
     exp = [(f.name, f.dataType.simpleString()) for f in expected.fields]
     act = [(f.name, f.dataType.simpleString()) for f in actual.fields]
     if exp == act:
@@ -85,12 +88,13 @@ def schema_difference(expected: T.StructType, actual: T.StructType) -> str | Non
     missing = [n for n, _ in exp if n not in act_names]
     if missing:
         return f"column {missing[0]!r} is missing from the batch"
-    for (en, et), (an, at) in zip(exp, act):
-        if en != an:
-            return f"column {an!r} is out of order (expected {en!r})"
-        if et != at:
-            return f"column {an!r} has type {at}, the table has {et}"
-    return "schemas differ"
+    types = dict(exp)
+    for name, typ in act:
+        if types[name] != typ:
+            return f"column {name!r} has type {typ}, the table has {types[name]}"
+    if len(act) != len(exp):
+        return "a column is repeated"
+    return None
 
 
 class Warehouse:
@@ -262,19 +266,33 @@ class Warehouse:
         return self._record(LoadResult(table, staged.n_rows, True, staged.path))
 
     def publish_partitions(self, staged: Staged, partitions: DataFrame) -> None:
-        """Repoint each listed partition at the staged folder, dropping emptied ones."""
+        """Repoint each listed partition at the staged folder, dropping emptied ones.
+
+        New partitions are added in one statement and emptied ones dropped in one
+        statement; only partitions that already exist are repointed one by one.
+        """
         col = staged.partition_by[0]
         values = [r[0] for r in partitions.collect()]
         written = set()
         if staged.n_rows:
             written = {r[0] for r in self.spark.read.parquet(staged.path).select(col).distinct().collect()}
         name = self.name(staged.table)
-        for value in values:
-            spec = f"{_quote(col)}={_literal(value)}"
-            if value in written:
-                location = f"{staged.path}/{col}={value}"
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_literal(location)}")
-                self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_literal(location)}")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        existing = {row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+        def spec(value) -> str:
+            return f"PARTITION ({_quote(col)}={_literal(value)})"
+
+        def location(value) -> str:
+            return _literal(f"{staged.path}/{col}={value}")
+
+        added = [v for v in values if v in written and str(v) not in existing]
+        moved = [v for v in values if v in written and str(v) in existing]
+        dropped = [v for v in values if v not in written and str(v) in existing]
+        if added:
+            clauses = " ".join(f"{spec(v)} LOCATION {location(v)}" for v in added)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+        for v in moved:
+            self.spark.sql(f"ALTER TABLE {name} {spec(v)} SET LOCATION {location(v)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(spec(v) for v in dropped)}")
         self.spark.sql(f"REFRESH TABLE {name}")
