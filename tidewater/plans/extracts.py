@@ -186,8 +186,10 @@ def write_extract_csv(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return read_csv(spark, path, INCREMENTAL_SCHEMA)
 
 
+# NULL is written as \N so that it stays distinct from the empty string, which is written as "".
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

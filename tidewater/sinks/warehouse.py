@@ -139,6 +139,20 @@ class Warehouse:
         )
         return True
 
+    def reset_vector_index(self, table: str, dimension: int, metric: str, encoder: str) -> None:
+        """Drop the index table if present and create it empty, recording its settings.
+
+        Dimension, metric and encoder are kept as table properties so that a later
+        upsert or query can check it is compatible.
+        """
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} (id string, `values` array<float>, metadata struct<title:string>) "
+            f"USING parquet LOCATION {_literal(self._new_folder(table))} "
+            f"TBLPROPERTIES ('dimension'={_literal(dimension)}, 'metric'={_literal(metric)}, "
+            f"'encoder'={_literal(encoder)})"
+        )
+
     def check_schema(self, table: str, df: DataFrame) -> None:
         """Fail before any write when the batch's columns differ from the table's."""
         if not self.exists(table):
