@@ -108,14 +108,17 @@ def day_scopes(files: DataFrame) -> DataFrame:
 
 
 def land_extracts(files: DataFrame, landing_dir: str) -> None:
-    """Land each extract's good rows as CSV under its name ``<city_with_underscores>_<day>.csv``.
+    """Land each extract's good rows as CSV, tagged with its name ``<city_with_underscores>_<day>.csv``.
 
-    Written in one job, partitioned by landing name: every extract gets its own
-    folder ``file_name=<name>`` holding a CSV with a header and the table's columns.
+    One folder per logical day (``run_date=<day>``) holds that day's extracts,
+    each row carrying its landing name in ``file_name``. Writing one physical
+    file per extract would create one small file per city and day, which costs
+    far more in file-system operations than the rows themselves.
     """
     rows = X.good_rows(files).select(
-        extract_file_name(F.col("file_city"), F.col("run_date")).alias("file_name"), *ROW_COLUMNS)
-    rows.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("file_name").csv(landing_dir)
+        "run_date", extract_file_name(F.col("file_city"), F.col("run_date")).alias("file_name"), *ROW_COLUMNS)
+    rows.repartition("run_date").write.mode("errorifexists").options(**CSV_OPTIONS) \
+        .partitionBy("run_date").csv(landing_dir)
 
 
 def _incremental(wh: Warehouse) -> None:

@@ -167,6 +167,10 @@ class Warehouse:
         parts = tuple(partition_by)
         path = self._new_folder(table)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        if parts:
+            # cluster rows by partition value so each partition folder is written by
+            # one task, instead of one small file per task and partition value
+            df = df.repartition(*[F.col(p) for p in parts])
         writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
