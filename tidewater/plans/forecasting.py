@@ -117,7 +117,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: str = "2025-12-
     return M.backtest(pts, "location_name", "date", "temp_max", 7, LEVEL)
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements of the expected results
 def _points_sql(daily_sql: str) -> str:
     return f"""
 SELECT location_name, date, temp_max AS y, CAST(date - DATE '1970-01-01' AS DOUBLE) AS x
