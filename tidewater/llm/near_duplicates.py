@@ -10,7 +10,7 @@ only the class, named by its smallest id, goes on. Of each class:
    the price of four XORs.
 3. What is left is confirmed by intersecting the full sets.
 
-In the first pass a class is compared with one promising neighbour among the smallest and
+In the first pass a class is compared with a few promising neighbours among the smallest and
 largest ids of its bands, which joins most of a large group at a cost linear in its size.
 The second pass compares members of a band that still belong to different components with
 each other, in blocks inside the tasks; only links that join two components leave a task. So
@@ -35,6 +35,7 @@ SAMPLES = 128
 BAND_ROWS = 4
 SKETCH_BITS = 256
 MISS = 1e-5  # chance that a pair right at the threshold shares no band
+NEIGHBOURS = 4  # neighbours that a class is compared with in the first pass
 BLOCK_ROWS = 256  # classes of one band that are compared with each other in one task
 
 _seeds = np.random.default_rng(77).integers(1, 1 << 32, (2, SAMPLES), dtype=np.uint64).astype(np.uint32)
@@ -143,31 +144,31 @@ def _block_joiner(percent: int, limit: int):
     def join(table: pa.Table) -> pa.Table:
         """The links that join two components among the rows of one block pair."""
         ids = table.column("id").to_pylist()
-        component = table.column("component").to_pylist()
+        component = table.column("component").to_numpy().copy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         sketch = np.array(table.column("sketch").to_pylist(), np.int64).view(np.uint64)
-        root = {c: c for c in component}
-
-        def find(c):
-            while root[c] != c:
-                root[c] = root[root[c]]
-                c = root[c]
-            return c
-
+        low = np.concatenate(sets).astype(np.uint16)
+        starts = np.concatenate(([0], np.cumsum([len(x) for x in sets])[:-1]))
+        size = np.array([len(x) for x in sets])
         links = []
         for i in range(len(ids) - 1):
-            apart = np.bitwise_count(sketch[i + 1 :] ^ sketch[i]).sum(axis=1)
-            for j in (np.flatnonzero(apart <= limit) + i + 1).tolist():
-                x, y = find(component[i]), find(component[j])
-                if x != y and _similar(sets[i], sets[j], percent):
-                    root[x] = y
+            others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+            others = others[np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1) <= limit]
+            if len(others) > 8:  # one look at all sets bounds from above what each shares with this one
+                here = np.zeros(1 << 16, bool)
+                here[sets[i].astype(np.uint16)] = True
+                most = np.minimum(np.add.reduceat(here[low], starts, dtype=np.int64)[others], np.minimum(size[i], size[others]))
+                others = others[100 * most >= percent * (size[i] + size[others] - most)]
+            for j in others.tolist():
+                if component[i] != component[j] and _similar(sets[i], sets[j], percent):
+                    component[component == component[j]] = component[i]
                     links.append((ids[i], ids[j]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return join
 
 
 def _promising(members: DataFrame, sketches: DataFrame, limit: int) -> DataFrame:
-    """(a, b): each class with that neighbour, among the ends of its bands, whose sketch is closest."""
+    """(a, b): each class with those neighbours, among the ends of its bands, whose sketches are closest."""
     ends = members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     pairs = (
         members.join(ends, "band")
@@ -178,8 +179,8 @@ def _promising(members: DataFrame, sketches: DataFrame, limit: int) -> DataFrame
         pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
         .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
         .select("a", "b", apart.alias("apart")).where(F.col("apart") <= limit)
-        .groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best"))
-        .select(F.col("best.a").alias("a"), "b")
+        .groupBy("b").agg(F.sort_array(F.collect_set(F.struct("apart", "a"))).alias("near"))  # two for each band at most
+        .select(F.explode(F.slice("near", 1, NEIGHBOURS)).alias("near"), "b").select("near.a", "b")
     )
 
 
