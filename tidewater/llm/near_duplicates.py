@@ -268,6 +268,17 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     )
 
 
+def without_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group, that with the smallest id, with all columns; rows without an id all stay.
+
+    Rows that repeat an id are one document, of which one row stays.
+    """
+    found = near_duplicates(docs, id, text, shingle_words, percent)
+    kept = found.where("id = component_id").select(F.col("id").alias(id)).distinct()
+    named = docs.where(F.col(id).isNotNull()).join(kept, id, "left_semi").dropDuplicates([id])
+    return named.unionByName(docs.where(F.col(id).isNull())).select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table: three-word shingles, similarity 0.85 or more."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
