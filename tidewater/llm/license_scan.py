@@ -16,7 +16,7 @@ from pyspark.sql import Window
 K = 3
 COVERAGE = 0.6  # of a template's k-grams
 DRIFT = 3  # words by which neighbouring diagonals may differ
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what stands between words
 
 # Phrases that settle a label by themselves.
 PHRASES = {
@@ -43,7 +43,7 @@ TEMPLATES = [
 
 def words(text: str | Column) -> Column:
     """Lower-case words; a null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), GAP), "")
 
 
 def _grams(tokens: str) -> Column:

@@ -119,7 +119,7 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejections: float, error: f
     steps = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), _step(rule).alias("step")) for rule in RULES)))
     counts = (
         labelled.select(_stratum().alias("stratum"), "good", steps.alias("x")).groupBy("stratum", "x.rule", "x.step")
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).collect()  # at most strata x rules x steps rows
+        .agg(F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad")).collect()  # at most strata x rules x steps rows
     )
     level, limit = error / (len(RULES) * (len(STRATA) + 1)), max_false_rejections / len(RULES)
     chosen = {}
