@@ -248,3 +248,14 @@ def test_approx_top_k_recall(spark):
     recall = np.mean([len(got[i] & set(np.argsort(-(v32 @ q.astype(np.float32)))[:5])) / 5
                       for i, q in enumerate(queries)])
     assert recall >= 0.9
+
+
+@pytest.mark.parametrize("parts", [4, 8, 200])
+def test_sequential_ids_hold_for_a_large_wide_table(spark, tmp_path, parts):
+    n = 50_000
+    (spark.range(n).select((F.col("id") * 3 + F.col("id") % 2).alias("line_no"), F.repeat(F.lit("x"), 40).alias("title"), F.rand(1).alias("r"))
+     .orderBy("r").coalesce(1).write.parquet(str(tmp_path / "articles")))
+    ids = sequential_ids(spark.read.parquet(str(tmp_path / "articles")), "line_no", "seq", partitions=parts)
+    expected = F.expr("line_no div 3")
+    wrong, distinct, rows = ids.agg(F.count_if(F.col("seq") != expected), F.count_distinct("seq"), F.count("title")).first()
+    assert (wrong, distinct, rows) == (0, n, n)

@@ -3,32 +3,39 @@
 ``monotonically_increasing_id`` has gaps between partitions and a global window
 without a partition key pulls every row into one task. Instead:
 
-1. range-partition by the order column and sort within partitions (one shuffle);
-2. ``monotonically_increasing_id`` then numbers rows consecutively inside each
-   partition, and subtracting the partition's base gives the local position;
-3. a tiny per-partition count (one row per partition) turns into running
-   offsets, which are broadcast (their size is the partition count) and added.
+1. approximate quantiles of the order column give split points, read once as plain
+   values, so the bucket of a row depends on its key alone;
+2. ``row_number`` counts the rows inside each bucket;
+3. the number of rows in all buckets before it (one row per bucket, broadcast) is added.
 
-The order column must be unique for the ids to be deterministic.
+The order column must be numeric, and unique for the ids to be deterministic. Rows
+with a NULL key come first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bucket(key: Column, splits: list, first: int = 0) -> Column:
+    """Number of splits that are at most ``key``, found by halving."""
+    if not splits:
+        return F.lit(first)
+    half = len(splits) // 2
+    return F.when(key < splits[half], _bucket(key, splits[:half], first)).otherwise(_bucket(key, splits[half + 1:], first + half + 1))
+
+
 def sequential_ids(df: DataFrame, order: str, name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order`` (a long, no gaps, no repeats)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order))
-              .sortWithinPartitions(order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + local).cast("long")).drop("_part", "_mono", "_offset")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / n for i in range(1, n)]
+    found = df.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
+    key = F.col(order)
+    bucket = F.when(key.isNull(), 0).otherwise(_bucket(key, sorted(set(found or []))))
+    counts = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(order)) - 1
+    numbered = df.withColumn("_bucket", bucket).join(F.broadcast(offsets), "_bucket").withColumn("_place", place)
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_place")).cast("long")).drop("_bucket", "_offset", "_place")
