@@ -15,6 +15,7 @@ from pyspark.sql import Window
 
 K = 3
 COVERAGE = 0.6  # of a template's k-grams
+SMALL = 200_000  # template k-grams that may be sent to all executors
 DRIFT = 3  # words by which neighbouring diagonals may differ
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what stands between words
 
@@ -75,6 +76,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id: str = "doc_id", tex
         .select("label", "template", F.size("w").alias("length"), F.posexplode(_grams("w")).alias("place", "gram")).distinct()
     )
     places = places.withColumn("grams", F.count("*").over(Window.partitionBy("template")))
+    if places.count() <= SMALL:  # else the k-grams of all texts are shuffled to the templates'
+        places = F.broadcast(places)
     hits = (
         docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("print"), words(text).alias("w"))
         .select("id", "print", F.posexplode(_grams("w")).alias("at", "gram"))
