@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import forecast as M
 from tidewater.operators import history as H
 from tidewater.operators.current import resolve_current
-from tidewater.operators.search import approx_top_k, exact_top_k
+from tidewater.operators.search import approx_top_k, codes, exact_top_k
 from tidewater.operators.sequence import sequential_ids
 from tidewater.operators.windows import cumulative_sum, day_gaps, moving_average
 from tidewater.sources import extracts as X
@@ -87,6 +87,7 @@ CSV_FIXTURES = [
     "date,temp_max,temp_min,precipitation,weather_code,city\n2025-01-01,1,2,3,4\n2025-02-30,1,2,3,4,X\n",
     "date,temp_max,temp_min,precipitation,weather_code,city\n",
     "date,temp_max,temp_min,precipitation,weather_code,city\n2025-01-03, ,.5,-1.,,\"\"",
+    "date,temp_max,temp_min,precipitation,weather_code,city\n2025-01-01,1,2,3,4,5\" Bend\n2025-01-02,1,2,3,4,\"X\"y\n,1,2,3,4,X\n",
 ]
 
 
@@ -191,6 +192,30 @@ def test_timestamp_strategy_matches_sequential_replay(spark):
     assert got == sorted(tuple(v) for v in versions)
 
 
+@pytest.mark.parametrize("strategy", ["check", "timestamp"])
+def test_merging_runs_one_by_one_matches_replay(spark, tmp_path, strategy):
+    moment = [None, *(dt.datetime(2025, 1, day) for day in range(1, 5))]
+    rnd = random.Random(9)
+    history, open_v, versions = None, {}, []
+    for run in range(4):
+        rows = [(key, rnd.choice(moment)) for key in ["a", "b", "c", "d", None] if rnd.random() < 0.9]
+        source, now = spark.createDataFrame(rows, "key string, ts timestamp_ntz"), dt.datetime(2025, 2, run + 1)
+        merged = (H.merge_check_run(history, source, ["key"], ["ts"], now) if strategy == "check"
+                  else H.merge_timestamp_run(history, source, ["key"], "ts"))
+        merged.write.parquet(str(tmp_path / str(run)))
+        history = spark.read.parquet(str(tmp_path / str(run)))
+        for key, ts in rows:
+            start, old = (now if strategy == "check" else ts), open_v.get(key)
+            if start is None or old and (ts == old[1] if strategy == "check" else ts <= old[1]):
+                continue
+            if old:
+                old[3] = start
+            open_v[key] = [key, ts, start, None]
+            versions.append(open_v[key])
+    got = [tuple(r) for r in history.select("key", "ts", "valid_from", "valid_to").collect()]
+    assert sorted(got, key=str) == sorted((tuple(v) for v in versions), key=str)
+
+
 def test_forecast_exact_line_single_point_and_least_squares(spark):
     base = D(2025, 1, 1)
     rows = [("line", base + dt.timedelta(days=i), 10.0 + 2 * i) for i in range(10)]
@@ -225,7 +250,7 @@ def test_exact_top_k_matches_brute_force_with_ties(spark):
     qdf = spark.createDataFrame([(i, [float(x) for x in q], k) for i, (q, k) in enumerate(zip(queries, ks))],
                                 "query_id long, query_vector array<float>, top_k int")
     got = {}
-    for r in exact_top_k(_index(spark, vecs), qdf, max_queries=4).collect():
+    for r in exact_top_k(_index(spark, vecs), qdf, queries_per_block=4).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], int(r["id"])))
     for i, (q, k) in enumerate(zip(queries, ks)):
         scores = vecs.astype(np.float64) @ q.astype(np.float64)
@@ -242,7 +267,7 @@ def test_approx_top_k_recall(spark):
     qdf = spark.createDataFrame([(i, [float(x) for x in q], 5) for i, q in enumerate(queries)],
                                 "query_id long, query_vector array<float>, top_k int")
     got = {}
-    for r in approx_top_k(_index(spark, vecs.astype(np.float32)), qdf).collect():
+    for r in approx_top_k(_index(spark, vecs.astype(np.float32)).withColumn("codes", codes(F.col("values"))), qdf).collect():
         got.setdefault(r["query_id"], set()).add(int(r["id"]))
     v32 = vecs.astype(np.float32).astype(np.float64)
     recall = np.mean([len(got[i] & set(np.argsort(-(v32 @ q.astype(np.float32)))[:5])) / 5
@@ -250,6 +275,16 @@ def test_approx_top_k_recall(spark):
     assert recall >= 0.9
 
 
+def test_exact_top_k_serves_ten_thousand_queries(spark):
+    rnd = np.random.default_rng(13)
+    vecs, queries = rnd.normal(size=(400, 8)).astype(np.float32), rnd.normal(size=(10_000, 8)).astype(np.float32)
+    qdf = spark.createDataFrame([(i, [float(x) for x in q], 3) for i, q in enumerate(queries)],
+                                "query_id long, query_vector array<float>, top_k int")
+    got = exact_top_k(_index(spark, vecs), qdf).orderBy("query_id", "rank").toPandas()
+    best = np.argsort(-(queries.astype(np.float64) @ vecs.T.astype(np.float64)), axis=1)[:, :3]
+    assert got["id_num"].to_numpy().reshape(-1, 3).tolist() == best.tolist()
+
+
 @pytest.mark.parametrize("parts", [4, 8, 200])
 def test_sequential_ids_hold_for_a_large_wide_table(spark, tmp_path, parts):
     n = 50_000

@@ -21,7 +21,10 @@ partition is bounded by the number of runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,20 +131,34 @@ def merge_check_run(history: DataFrame | None, source: DataFrame, keys: list[str
     stored row as it was. Keys missing from the run stay open.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz") if not isinstance(run_ts, Column) else run_ts
-    src = source.withColumn("valid_from", ts).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+
+    def changed(new: Column, old: Column) -> Column:
+        return _changed(F.struct(*[new[c] for c in check_cols]), F.struct(*[old[c] for c in check_cols]))
+
+    return _merge_run(history, source.withColumn("valid_from", ts), keys, changed)
+
+
+def merge_timestamp_run(history: DataFrame | None, source: DataFrame, keys: list[str], ts: str) -> DataFrame:
+    """Apply one run to a stored timestamp-strategy history and return the new history.
+
+    New keys open a version at their ``ts``; a later ``ts`` closes the open version at that moment
+    and opens another; an equal, older or NULL ``ts`` changes nothing.
+    """
+    dated = source.where(F.col(ts).isNotNull()).withColumn("valid_from", F.col(ts))
+    return _merge_run(history, dated, keys, lambda new, old: new["valid_from"] > old["valid_from"])
+
+
+def _merge_run(history: DataFrame | None, source: DataFrame, keys: list[str],
+               changed: Callable[[Column, Column], Column]) -> DataFrame:
+    """Merge rows with their ``valid_from``, one per key, into the open versions of a history."""
+    source = source.withColumn("valid_to", F.lit(None).cast(source.schema["valid_from"].dataType))
     if history is None:
-        return src
-    src = src.select(*history.columns)
-    open_rows = history.where(F.col("valid_to").isNull())
-    closed_rows = history.where(F.col("valid_to").isNotNull())
-    now = F.struct(*[F.col(f"s.{c}") for c in check_cols])
-    then = F.struct(*[F.col(f"o.{c}") for c in check_cols])
-    cond = [F.col(f"s.{k}") == F.col(f"o.{k}") for k in keys]
-    pairs = src.alias("s").join(open_rows.alias("o"), cond, "full_outer")
-    has_src = F.col(f"s.{keys[0]}").isNotNull()
-    has_open = F.col(f"o.{keys[0]}").isNotNull()
-    changed = has_src & has_open & ~now.eqNullSafe(then)
-    inserted = pairs.where((has_src & ~has_open) | changed).select("s.*")
-    kept_open = pairs.where(has_open & ~changed).select("o.*")
-    closed_now = pairs.where(changed).select("o.*").withColumn("valid_to", ts)
-    return closed_rows.unionByName(kept_open).unionByName(closed_now).unionByName(inserted)
+        return source
+    new, old = F.col("_new"), F.col("_old")
+    pairs = source.select(F.struct(*history.columns).alias("_new")).join(
+        history.where(F.col("valid_to").isNull()).select(F.struct(*history.columns).alias("_old")),
+        reduce(and_, [new[k].eqNullSafe(old[k]) for k in keys]), "full_outer")
+    opens = new.isNotNull() & (old.isNull() | F.coalesce(changed(new, old), F.lit(False)))
+    stored = F.when(opens & old.isNotNull(), old.withField("valid_to", new["valid_from"])).otherwise(old)
+    versions = pairs.select(F.explode(F.array(stored, F.when(opens, new))).alias("_v")).where(F.col("_v").isNotNull())
+    return history.where(F.col("valid_to").isNotNull()).unionByName(versions.select("_v.*"))

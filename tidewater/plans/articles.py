@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import concat_title, fill_null_text, text_preview
 from tidewater.functions.vectors import DIMENSION, HASHED_ENCODER_NAME, hashed_embeddings
 from tidewater.operators.current import latest_by
-from tidewater.operators.search import approx_top_k, exact_top_k
+from tidewater.operators.search import approx_top_k, codes, exact_top_k
 from tidewater.operators.sequence import sequential_ids
+from tidewater.session import new_run_folder
 from tidewater.sinks.warehouse import Warehouse
 from tidewater.sources.tables import ARTICLE_VECTORS, ARTICLES, METADATA_TYPE, SEARCH_QUERIES, read_table
 
@@ -133,7 +134,7 @@ def article_index(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENC
 
 def build_article_index(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCODER,
                         warehouse: Warehouse | None = None) -> DataFrame:
-    """Reset the vector index and publish every usable title vector by article id.
+    """Rebuild the vector index: every usable title vector by article id.
 
     Vectors of the wrong dimension and of unknown articles are reported in
     ``vector_rejects``; the index is published only after all of it was written.
@@ -142,13 +143,17 @@ def build_article_index(spark: SparkSession, data_dir: str, encoder: str = DEFAU
     articles = read_table(spark, data_dir, ARTICLES)
     raw = read_table(spark, data_dir, ARTICLE_VECTORS)
     wh.replace("vector_rejects", rejected_vectors(raw, articles, encoder), skip_empty=False)
-    wh.reset_vector_index(INDEX_TABLE, DIMENSION, "dotproduct", encoder)
-    rows = index_rows(prepare(articles), usable_vectors(raw, articles, encoder))
-    wh.replace(INDEX_TABLE, rows.select("id", "values", "metadata"),
-               checks=[dimension_check(DIMENSION)], skip_empty=False)
+    publish_index(wh, index_rows(prepare(articles), usable_vectors(raw, articles, encoder)), encoder)
     return wh.read(INDEX_TABLE)
 
 
+def publish_index(wh: Warehouse, rows: DataFrame, encoder: str) -> None:
+    """Replace the vector index and record its settings; a failure keeps the old index."""
+    wh.replace(INDEX_TABLE, rows.select("id", "values", "metadata"), checks=[dimension_check(DIMENSION)],
+               skip_empty=False, new_columns=True)
+    wh.describe(INDEX_TABLE, dimension=DIMENSION, metric="dotproduct", encoder=encoder)
+
+
 def dimension_check(dimension: int) -> Callable[[DataFrame], DataFrame]:
     """An audit failing when any vector does not have ``dimension`` values."""
     def check(df: DataFrame) -> DataFrame:
@@ -178,9 +183,7 @@ def upsert_article_vectors(spark: SparkSession, data_dir: str, t: str = "2025-11
     prepared = prepare(articles)
     old = index_rows(prepared, usable_vectors(raw.where(F.col("embedded_at") < cut), articles, encoder))
     new = index_rows(prepared, usable_vectors(raw.where(F.col("embedded_at") >= cut), articles, encoder))
-    wh.reset_vector_index(INDEX_TABLE, DIMENSION, "dotproduct", encoder)
-    wh.replace(INDEX_TABLE, old.select("id", "values", "metadata"), checks=[dimension_check(DIMENSION)],
-               skip_empty=False)
+    publish_index(wh, old, encoder)
     batch = new.select("id", "values", "metadata")
     if batch.where(F.coalesce(F.size("values"), F.lit(-1)) != DIMENSION).limit(1).count():
         raise ValueError(f"upsert batch holds vectors without {DIMENSION} values")
@@ -196,10 +199,11 @@ def search_queries_of(spark: SparkSession, data_dir: str, encoder: str) -> DataF
     return q.where(F.col("encoder") == F.lit(encoder))
 
 
-def refused_queries(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCODER) -> DataFrame:
-    """Queries whose vectors come from another encoder than the index's."""
-    q = read_table(spark, data_dir, SEARCH_QUERIES)
-    return q.where(F.col("encoder") != F.lit(encoder)).select("query_id", "encoder")
+def stored_index(spark: SparkSession, data_dir: str, encoder: str) -> DataFrame:
+    """The index with its 8-bit codes, written once so that a search can read it several times."""
+    path = f"{new_run_folder(spark, 'article_index')}/index"
+    article_index(spark, data_dir, encoder).withColumn("codes", codes(F.col("values"))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def vector_top_k(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCODER) -> DataFrame:
@@ -210,7 +214,7 @@ def vector_top_k(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCO
 
 def search_articles(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCODER) -> DataFrame:
     """Each query's top articles with scores and 50-character title previews."""
-    index = article_index(spark, data_dir, encoder)
+    index = stored_index(spark, data_dir, encoder)
     queries = search_queries_of(spark, data_dir, encoder)
     hits = exact_top_k(index, queries)
     titles = index.select("id", F.col("metadata.title").alias("_title"))
@@ -220,8 +224,8 @@ def search_articles(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_E
 
 
 def approx_vector_top_k(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCODER) -> DataFrame:
-    """Approximate top_k per query over clustered index vectors (exact scores)."""
-    hits = approx_top_k(article_index(spark, data_dir, encoder), search_queries_of(spark, data_dir, encoder))
+    """Approximate top_k per query: candidates by 8-bit codes, ranked by true scores."""
+    hits = approx_top_k(stored_index(spark, data_dir, encoder), search_queries_of(spark, data_dir, encoder))
     return hits.select("query_id", F.col("rank").cast("int"), "id", "score")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.text import extract_file_name, file_basename
 from tidewater.operators.current import latest_by
@@ -20,7 +21,10 @@ from tidewater.sources import extracts as X
 from tidewater.sources.tables import EXTRACT_FILES, INCREMENTAL_SCHEMA, read_table
 
 INCREMENTAL_TABLE = "weather_data_incremental"
+QUARANTINE = "extract_quarantine"
 ROW_COLUMNS = X.ROW_COLUMNS
+# The stored table also knows which city's file brought a row, as that decides what a new file replaces.
+TABLE_SCHEMA = T.StructType([*INCREMENTAL_SCHEMA.fields, T.StructField("file_city", T.StringType())])
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,74 +94,71 @@ WHERE NOT EXISTS (SELECT 1 FROM extract_files f WHERE f.city = days.city AND f.r
 
 # ----------------------------------------------------------------------------- newest file per day
 def newest_files(files: DataFrame) -> DataFrame:
-    """Per (city, run_date), the file with the latest landed_at (ties: greater file_path)."""
-    heads = files.select("city", "run_date", "landed_at", "file_path")
-    winners = latest_by(heads, ["city", "run_date"], ["landed_at", "file_path"], ["file_path"])
-    return files.join(winners.select("file_path"), "file_path", "left_semi")
+    """Per (city, run_date), the file with the latest landed_at (ties: greater file_path), without its content."""
+    return latest_by(files.select("city", "run_date", "landed_at", "file_path"), ["city", "run_date"],
+                     ["landed_at", "file_path"], ["landed_at", "file_path"])
 
 
-def day_rows(files: DataFrame) -> DataFrame:
-    """Rows the newest file of each (city, run_date) contributes: its good lines dated run_date."""
-    rows = X.good_rows(newest_files(files))
-    return rows.where(F.col("date") == F.col("run_date")).select(*ROW_COLUMNS)
+def day_rows(lines: DataFrame, newest: DataFrame) -> DataFrame:
+    """Rows that the given files contribute: their good lines dated run_date, with the file's city."""
+    rows = X.good(lines.join(newest.select("file_path"), "file_path", "left_semi"))
+    return rows.where(F.col("date") == F.col("run_date")).select(*TABLE_SCHEMA.names)
 
 
-def day_scopes(files: DataFrame) -> DataFrame:
-    """The (date, city) pairs a set of files replaces: one per file's city and run_date."""
-    return files.select(F.col("run_date").alias("date"), "city").distinct()
+def day_scopes(newest: DataFrame) -> DataFrame:
+    """The (date, file city) pairs that a set of files replaces, also if a file has no rows."""
+    return newest.select(F.col("run_date").alias("date"), F.col("city").alias("file_city")).distinct()
 
 
-def land_extracts(files: DataFrame, landing_dir: str) -> None:
-    """Land each extract's good rows as CSV, tagged with its name ``<city_with_underscores>_<day>.csv``.
+# ----------------------------------------------------------------------------- loads
+def land_lines(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Parse every extract once and land its lines, good and bad; returns them as landed.
 
-    One folder per logical day (``run_date=<day>``) holds that day's extracts,
-    each row carrying its landing name in ``file_name``. Writing one physical
-    file per extract would create one small file per city and day, which costs
-    far more in file-system operations than the rows themselves.
+    Each line carries the landing name of its extract, ``<city_with_underscores>_<day>.csv``, in
+    ``file_name``. A file for each city and day would cost far more than its few rows.
     """
-    rows = X.good_rows(files).select(
-        "run_date", extract_file_name(F.col("file_city"), F.col("run_date")).alias("file_name"), *ROW_COLUMNS)
-    rows.repartition("run_date").write.mode("errorifexists").options(**CSV_OPTIONS) \
-        .partitionBy("run_date").csv(landing_dir)
-
-
-def _incremental(wh: Warehouse) -> None:
-    wh.ensure(INCREMENTAL_TABLE, INCREMENTAL_SCHEMA, partition_by=["date"])
+    lines = X.parsed_lines(files).withColumn("file_name", extract_file_name(F.col("city"), F.col("run_date")))
+    return wh.read_staged(wh.stage("landed_extracts", lines))
 
 
 def _table_rows(wh: Warehouse) -> DataFrame:
     return wh.read(INCREMENTAL_TABLE).select(*ROW_COLUMNS)
 
 
-def load_extract_batch(wh: Warehouse, files: DataFrame) -> None:
-    """Load a batch of landed files: each newest file replaces its own city and day.
+def load_extract_batch(wh: Warehouse, files: DataFrame, newest: DataFrame | None = None, batch_id: int = 0) -> None:
+    """Land a batch of files and load the newest of each city and day, or those in ``newest``.
 
-    Bad lines go to ``extract_quarantine``. The replacement touches only the
-    days in the batch; other days and other cities of the same day are kept.
-    A file without usable rows clears its city and day.
+    A file replaces what files of its city loaded for its day; other days and cities stay, and a
+    file without usable rows clears its day. Bad lines of all files go to ``extract_quarantine``
+    under the batch's number, so a batch that runs again leaves them once.
     """
-    _incremental(wh)
-    wh.replace("extract_quarantine", X.bad_lines(files), skip_empty=False)
-    batch = day_rows(files).select(*[F.col(f.name).cast(f.dataType) for f in INCREMENTAL_SCHEMA.fields])
-    wh.replace_partitions(INCREMENTAL_TABLE, batch, "date", scope=day_scopes(files), scope_cols=["city"])
+    newest = newest_files(files) if newest is None else newest
+    wh.ensure(INCREMENTAL_TABLE, TABLE_SCHEMA, partition_by=["date"])
+    lines = land_lines(wh, files)
+    wh.keep_batch(QUARANTINE, X.bad(lines), batch_id)
+    wh.replace_partitions(INCREMENTAL_TABLE, day_rows(lines, newest), "date", scope=day_scopes(newest), scope_cols=["file_city"])
 
 
 def load_daily_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land every extract, then load them so each file replaces its own city and day."""
     wh = warehouse or Warehouse.fresh(spark, "load_daily_extracts")
-    files = _files(spark, data_dir)
-    land_extracts(newest_files(files), f"{wh.root}/landing")
-    load_extract_batch(wh, files)
+    load_extract_batch(wh, _files(spark, data_dir))
     return _table_rows(wh)
 
 
+def _append_all(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Land every extract and append all of its good lines; returns the landed lines."""
+    wh.ensure(INCREMENTAL_TABLE, TABLE_SCHEMA, partition_by=["date"])
+    lines = land_lines(wh, files)
+    wh.keep_batch(QUARANTINE, X.bad(lines), 0)
+    wh.append(INCREMENTAL_TABLE, X.good(lines).select(*TABLE_SCHEMA.names))
+    return lines
+
+
 def bulk_load_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append every good line of every extract, all dates, without replacement."""
     wh = warehouse or Warehouse.fresh(spark, "bulk_load_extracts")
-    _incremental(wh)
-    files = _files(spark, data_dir)
-    wh.replace("extract_quarantine", X.bad_lines(files), skip_empty=False)
-    wh.append(INCREMENTAL_TABLE, X.good_rows(files).select(*ROW_COLUMNS))
+    _append_all(wh, _files(spark, data_dir))
     return _table_rows(wh)
 
 
@@ -170,20 +171,18 @@ def replace_logical_day(spark: SparkSession, data_dir: str, d: str = "2025-11-15
     day). Every other row, including next-day rows of any file, stays.
     """
     wh = warehouse or Warehouse.fresh(spark, "replace_logical_day")
-    _incremental(wh)
     files = _files(spark, data_dir)
-    wh.append(INCREMENTAL_TABLE, X.good_rows(files).select(*ROW_COLUMNS))
-    day_files = files.where(F.col("run_date") == F.lit(d).cast("date"))
-    batch = day_rows(day_files).select(*[F.col(f.name).cast(f.dataType) for f in INCREMENTAL_SCHEMA.fields])
-    wh.replace_partitions(INCREMENTAL_TABLE, batch, "date", scope=day_scopes(day_files), scope_cols=["city"])
+    lines = _append_all(wh, files)
+    newest = newest_files(files.where(F.col("run_date") == F.lit(d).cast("date")))
+    wh.replace_partitions(INCREMENTAL_TABLE, day_rows(lines, newest), "date", scope=day_scopes(newest), scope_cols=["file_city"])
     return _table_rows(wh)
 
 
 def write_extract_csv(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the incremental table as CSV with a header and read it back with its schema."""
     wh = warehouse or Warehouse.fresh(spark, "write_extract_csv")
-    table = day_rows(_files(spark, data_dir)).select(
-        *[F.col(f.name).cast(f.dataType) for f in INCREMENTAL_SCHEMA.fields])
+    files = _files(spark, data_dir)
+    table = day_rows(X.parsed_lines(files), newest_files(files)).select(*INCREMENTAL_SCHEMA.names)
     path = f"{wh.root}/incremental_csv"
     write_csv(table, path)
     return read_csv(spark, path, INCREMENTAL_SCHEMA)

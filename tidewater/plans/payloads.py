@@ -164,9 +164,9 @@ def refresh_daily_table(wh: Warehouse, payloads: DataFrame, table: str = DAILY_T
     checked against the table's schema before any write, written to a new
     version, audited on its key and published; an empty batch changes nothing.
     """
+    batch = P.refreshed_daily(payloads)
+    wh.check_schema(table, batch)
     wh.replace("payload_quarantine", P.invalid_payloads(payloads), skip_empty=False)
-    batch = P.refreshed_daily(payloads).select(
-        *[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields])
     return wh.replace(table, batch, checks=daily_key_checks())
 
 

@@ -102,11 +102,16 @@ def summary_tests_from_counts(counts: DataFrame) -> DataFrame:
                        F.col("failures").cast("long"), (F.col("failures") == 0).alias("passed"))
 
 
-def session_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report of the summary's tests; ``quality.enforce`` raises after reporting on failure."""
+def session_quality_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Report of the summary's two tests: session id unique and not NULL.
+
+    With a warehouse, the report is stored there as ``session_summary_tests``, and a failed test
+    then raises ``QualityGateFailed``. Without one, the report is only returned.
+    """
     counts = summary_counts(read_table(spark, data_dir, USER_SESSION_CHANNEL),
                             read_table(spark, data_dir, SESSION_TIMESTAMP))
-    return summary_tests_from_counts(counts)
+    report = summary_tests_from_counts(counts)
+    return warehouse.gate("session_summary_tests", report) if warehouse else report
 
 
 SESSION_QUALITY_GATE_SQL = f"""
@@ -258,26 +263,5 @@ def build_session_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse
     if all(r["passed"] for r in wh.read("session_summary_tests").collect()):
         snapshot = "snapshot_session_summary"
         stored = wh.read(snapshot) if wh.exists(snapshot) else None
-        wh.replace(snapshot, merge_timestamp_run(stored, summary), skip_empty=False)
+        wh.replace(snapshot, H.merge_timestamp_run(stored, summary, ["sessionId"], "ts"), skip_empty=False)
     return summary
-
-
-def merge_timestamp_run(stored: DataFrame | None, source: DataFrame) -> DataFrame:
-    """Apply one summary batch to a stored session history (timestamp strategy).
-
-    New sessions open a version at their ts; a later ts closes the open version
-    at that ts and opens another; an equal or older ts changes nothing.
-    """
-    src = source.withColumn("valid_from", F.col("ts")).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    if stored is None:
-        return src
-    open_rows = stored.where(F.col("valid_to").isNull())
-    closed = stored.where(F.col("valid_to").isNotNull())
-    pairs = src.alias("s").join(open_rows.alias("o"), F.col("s.sessionId") == F.col("o.sessionId"), "full_outer")
-    has_s, has_o = F.col("s.sessionId").isNotNull(), F.col("o.sessionId").isNotNull()
-    later = has_s & has_o & (F.col("s.ts") > F.col("o.valid_from"))
-    inserted = pairs.where((has_s & ~has_o) | later).select("s.*")
-    kept = pairs.where(has_o & ~later).select("o.*")
-    closing = pairs.where(later).select("o.*", F.col("s.ts").alias("_new_to")) \
-        .withColumn("valid_to", F.col("_new_to")).drop("_new_to")
-    return closed.unionByName(kept).unionByName(closing).unionByName(inserted)

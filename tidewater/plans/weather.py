@@ -86,13 +86,14 @@ def metrics_tests(metrics: DataFrame) -> DataFrame:
     ])
 
 
-def metrics_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_quality_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Report of the five metrics tests: four not-null tests and the key's uniqueness.
 
-    The report is returned as a DataFrame; ``tidewater.operators.quality.enforce``
-    raises after reporting when a test fails (as the weather-metrics build does).
+    With a warehouse, the report is stored there as ``metrics_tests``, and a failed test then
+    raises ``QualityGateFailed``. Without one, the report is only returned.
     """
-    return metrics_tests(weather_metrics(spark, data_dir))
+    report = metrics_tests(weather_metrics(spark, data_dir))
+    return warehouse.gate("metrics_tests", report) if warehouse else report
 
 
 METRICS_QUALITY_GATE_SQL = f"""

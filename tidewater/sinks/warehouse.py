@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.quality import enforce
 from tidewater.session import new_run_folder
 
 
@@ -139,19 +140,14 @@ class Warehouse:
         )
         return True
 
-    def reset_vector_index(self, table: str, dimension: int, metric: str, encoder: str) -> None:
-        """Drop the index table if present and create it empty, recording its settings.
+    def describe(self, table: str, **properties) -> None:
+        """Record settings of a table, such as the encoder of a vector index, as table properties."""
+        listed = ", ".join(f"{_literal(k)}={_literal(v)}" for k, v in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({listed})")
 
-        Dimension, metric and encoder are kept as table properties so that a later
-        upsert or query can check it is compatible.
-        """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name(table)} (id string, `values` array<float>, metadata struct<title:string>) "
-            f"USING parquet LOCATION {_literal(self._new_folder(table))} "
-            f"TBLPROPERTIES ('dimension'={_literal(dimension)}, 'metric'={_literal(metric)}, "
-            f"'encoder'={_literal(encoder)})"
-        )
+    def publish_view(self, view: str, query: str) -> None:
+        """Publish SQL text over catalog tables as a view, replacing an earlier view of that name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
     def check_schema(self, table: str, df: DataFrame) -> None:
         """Fail before any write when the batch's columns differ from the table's."""
@@ -168,9 +164,9 @@ class Warehouse:
         path = self._new_folder(table)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         if parts:
-            # cluster rows by partition value so each partition folder is written by
-            # one task, instead of one small file per task and partition value
-            df = df.repartition(*[F.col(p) for p in parts])
+            # cluster rows by partition value instead of writing one small file per task and
+            # value; adaptive execution splits values that hold much over several tasks
+            df = df.hint("rebalance", *parts)
         writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -197,31 +193,72 @@ class Warehouse:
         if any(not r[-1] for r in rows):
             raise AuditFailed(staged.table, rows)
 
-    def publish(self, staged: Staged) -> None:
-        """Point the table at a staged folder (creating the catalog entry if needed)."""
+    def _point_at(self, table: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_literal(path)}")
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
+    def _rename(self, table: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(new)}")
+
+    def _drop_entry(self, table: str) -> None:
+        """Remove a catalog entry; the files of its versions stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
+    def publish(self, staged: Staged) -> Callable[[], None]:
+        """Point the table at a staged folder; returns a function that brings the old version back.
+
+        A table that is new gets a catalog entry. One whose columns changed gets a new entry, and
+        its old one is kept under another name, so that it can be brought back.
+        """
         if staged.partition_by:
             raise ValueError("partitioned versions are published with publish_partitions")
-        if self.exists(staged.table):
-            self.spark.sql(f"ALTER TABLE {self.name(staged.table)} SET LOCATION {_literal(staged.path)}")
-            self.spark.sql(f"REFRESH TABLE {self.name(staged.table)}")
-        else:
-            self.spark.sql(f"CREATE TABLE {self.name(staged.table)} USING parquet LOCATION {_literal(staged.path)}")
+        table, name = staged.table, self.name(staged.table)
+        create = f"CREATE TABLE {name} USING parquet LOCATION {_literal(staged.path)}"
+        if not self.exists(table):
+            self.spark.sql(create)
+            return lambda: self._drop_entry(table)
+        if not schema_difference(self.read(table).schema, self.spark.read.parquet(staged.path).schema):
+            old = self.spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
+            self._point_at(table, staged.path)
+            return lambda: self._point_at(table, old)
+        kept = f"{table}_before_{uuid.uuid4().hex[:8]}"
+        self._rename(table, kept)
+
+        def restore() -> None:
+            self._drop_entry(table)
+            self._rename(kept, table)
+
+        try:
+            self.spark.sql(create)
+        except Exception:
+            restore()
+            raise
+        return restore
 
     def publish_all(self, staged: Iterable[Staged]) -> None:
-        """Publish several staged versions after all of them were written and audited."""
-        for s in staged:
-            self.publish(s)
+        """Publish several staged versions; if one fails, those before it go back to their old rows."""
+        undo: list[Callable[[], None]] = []
+        try:
+            for s in staged:
+                undo.append(self.publish(s))
+        except Exception:
+            for restore in reversed(undo):
+                restore()
+            raise
 
     # -- whole-table loads ----------------------------------------------------------------
     def replace(self, table: str, df: DataFrame, checks: Iterable[Callable[[DataFrame], DataFrame]] = (),
-                skip_empty: bool = True) -> LoadResult:
+                skip_empty: bool = True, new_columns: bool = False) -> LoadResult:
         """Replace the whole table with ``df`` (full refresh / materialize as table).
 
+        With ``new_columns`` the batch may bring other columns or types, which replace the old ones.
+
         Order of work: schema check against the existing table, write the new
         version, skip an empty batch (nothing changes, nothing is created), audit,
         publish. Any failure before the publish leaves the old rows in place.
         """
-        self.check_schema(table, df)
+        if not new_columns:
+            self.check_schema(table, df)
         staged = self.stage(table, df)
         if staged.n_rows == 0 and skip_empty:
             return self._record(LoadResult(table, 0, False, None))
@@ -229,6 +266,12 @@ class Warehouse:
         self.publish(staged)
         return self._record(LoadResult(table, staged.n_rows, True, staged.path))
 
+    def gate(self, table: str, report: DataFrame) -> DataFrame:
+        """Store a report of data tests, then raise ``QualityGateFailed`` if one of them failed."""
+        self.replace(table, report, skip_empty=False)
+        enforce(self.read(table))
+        return self.read(table)
+
     def _record(self, result: LoadResult) -> LoadResult:
         """Keep the load report (rows written, published or not) of this warehouse's loads."""
         self.loads.append(result)
@@ -283,6 +326,13 @@ class Warehouse:
         self.publish_partitions(staged, days)
         return self._record(LoadResult(table, staged.n_rows, True, staged.path))
 
+    def keep_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one numbered batch; a batch that runs again replaces its own rows only."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.ensure(table, numbered.schema, partition_by=["batch_id"])
+        scope = self.spark.range(batch_id, batch_id + 1).select(F.col("id").alias("batch_id"))
+        self.replace_partitions(table, numbered, "batch_id", scope=scope)
+
     def publish_partitions(self, staged: Staged, partitions: DataFrame) -> None:
         """Repoint each listed partition at the staged folder, dropping emptied ones.
 

@@ -75,16 +75,12 @@ def flatten(payloads: DataFrame) -> DataFrame:
     NULL elements stay NULL (never NaN); a NULL mean array gives NULL temp_mean;
     empty arrays give no rows; ``time`` is parsed as an ISO date.
     """
-    exploded = payloads.select(
-        "payload_id", "fetched_at", "location_name", "latitude", "longitude", "daily",
-        F.posexplode("daily.time").alias("_pos", "_time"),
-    )
-    measures = [F.get(F.col(f"daily.{api}"), F.col("_pos")).alias(col) for api, col in MEASURE_NAMES.items()]
-    return exploded.select(
+    arrays = [F.coalesce(F.col(f"daily.{api}"), F.array()) for api in MEASURE_NAMES]
+    days = payloads.select(
         "payload_id", "fetched_at", "location_name", "latitude", "longitude",
-        F.to_date("_time", "yyyy-MM-dd").alias("date"),
-        *measures,
-    ).select(*FLAT_COLUMNS)
+        F.inline(F.arrays_zip("daily.time", *arrays)).alias("_time", *MEASURE_NAMES.values()),
+    )
+    return days.withColumn("date", F.to_date("_time", "yyyy-MM-dd")).select(*FLAT_COLUMNS)
 
 
 def flatten_valid(payloads: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ def refreshed_daily(payloads: DataFrame) -> DataFrame:
 
 def latest_payload_days(payloads: DataFrame) -> DataFrame:
     """Per (location, day), the values of the most recent valid payload covering it."""
-    flat = flatten_valid(payloads)
+    flat = flatten(valid_payloads(payloads))  # repeated payloads don't change a maximum
     values = ["latitude", "longitude", "temp_max", "temp_min", "temp_mean", "precipitation",
               "weather_code", "fetched_at", "payload_id"]
     best = latest_by(flat, ["location_name", "date"], ["fetched_at", "payload_id"], values)

@@ -30,6 +30,9 @@ from tidewater.sources.tables import (
 )
 
 
+KEY_BUCKETS = 64
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over one landed table of a data folder (new files become new rows)."""
     schema = read_table(spark, data_dir, name).schema
@@ -40,6 +43,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
+def _bucket(*keys: str):
+    """Spreads a table without a natural partition column, so that its parts are rewritten side by side."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int").alias("_part")
+
+
 def run_until_caught_up(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, batch by batch, recording progress in ``checkpoint``."""
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -68,12 +76,9 @@ def upsert_latest(wh: Warehouse, table: str, rows: DataFrame, keys: list[str], o
 PAYLOAD_DAYS = "latest_payload_days"
 
 
-def apply_payload_batch(wh: Warehouse, batch: DataFrame) -> None:
+def apply_payload_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Quarantine invalid payloads, then upsert each location-day's freshest values."""
-    invalid = P.invalid_payloads(batch)
-    if not invalid.isEmpty():
-        wh.ensure("payload_quarantine", invalid.schema)
-        wh.append("payload_quarantine", invalid)
+    wh.keep_batch("payload_stream_quarantine", P.invalid_payloads(batch), batch_id)
     fresh = P.latest_payload_days(batch)
     upsert_latest(wh, PAYLOAD_DAYS, fresh, ["location_name", "date"], ["fetched_at", "payload_id"], "date")
 
@@ -82,7 +87,7 @@ def stream_weather_payloads(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Consume landed payloads as a stream and keep the latest value per location and day."""
     wh = warehouse or Warehouse.fresh(spark, "stream_weather_payloads")
     stream = table_stream(spark, data_dir, WEATHER_PAYLOADS)
-    run_until_caught_up(stream, lambda df, _: apply_payload_batch(wh, df), f"{wh.root}/_checkpoints/payloads")
+    run_until_caught_up(stream, lambda df, n: apply_payload_batch(wh, df, n), f"{wh.root}/_checkpoints/payloads")
     return wh.read(PAYLOAD_DAYS).select("location_name", "latitude", "longitude", "date", "temp_max", "temp_min",
                                         "temp_mean", "precipitation", "weather_code", "fetched_at", "payload_id")
 
@@ -91,21 +96,19 @@ def stream_weather_payloads(spark: SparkSession, data_dir: str, warehouse: Wareh
 APPLIED_FILES = "applied_extract_files"
 
 
-def apply_extract_batch(wh: Warehouse, batch: DataFrame) -> None:
+def apply_extract_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Load the newest file per city and day of a batch, unless a newer one was applied.
 
     The applied file per (city, run_date) is remembered, so a late, older file
     never overrides a newer one, whatever the arrival order.
     """
-    heads = batch.select("city", "run_date", "landed_at", "file_path")
-    newest = latest_by(heads, ["city", "run_date"], ["landed_at", "file_path"], ["landed_at", "file_path"])
+    newest = XP.newest_files(batch)
     if wh.exists(APPLIED_FILES):
         applied = wh.read(APPLIED_FILES).select("city", "run_date", F.struct("landed_at", "file_path").alias("_a"))
         newest = newest.join(applied, ["city", "run_date"], "left").where(
-            F.col("_a").isNull() | (F.struct("landed_at", "file_path") > F.col("_a"))).drop("_a")
-    winners = batch.join(newest.select("file_path"), "file_path", "left_semi")
-    XP.load_extract_batch(wh, winners)
-    record = newest.withColumn("_part", F.lit(0))
+            F.col("_a").isNull() | (F.struct("landed_at", "file_path") >= F.col("_a"))).drop("_a")
+    XP.load_extract_batch(wh, batch, newest, batch_id)
+    record = newest.select("*", _bucket("city", "run_date"))
     upsert_latest(wh, APPLIED_FILES, record, ["city", "run_date"], ["landed_at", "file_path"], "_part")
 
 
@@ -113,7 +116,7 @@ def stream_daily_extracts(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Load landed extracts continuously; each newest file replaces its own city and day."""
     wh = warehouse or Warehouse.fresh(spark, "stream_daily_extracts")
     stream = table_stream(spark, data_dir, EXTRACT_FILES)
-    run_until_caught_up(stream, lambda df, _: apply_extract_batch(wh, df), f"{wh.root}/_checkpoints/extracts")
+    run_until_caught_up(stream, lambda df, n: apply_extract_batch(wh, df, n), f"{wh.root}/_checkpoints/extracts")
     return wh.read(XP.INCREMENTAL_TABLE).select(*XP.ROW_COLUMNS)
 
 
@@ -140,16 +143,13 @@ def stream_session_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse
 INDEX_STATE = "article_index_state"
 
 
-def apply_vector_batch(wh: Warehouse, batch: DataFrame, prepared: DataFrame, articles: DataFrame,
+def apply_vector_batch(wh: Warehouse, batch: DataFrame, batch_id: int, prepared: DataFrame, articles: DataFrame,
                        encoder: str) -> None:
     """Quarantine unusable vectors, then upsert each article's newest usable vector by id."""
-    rejects = rejected_vectors(batch, articles, encoder)
-    if not rejects.isEmpty():
-        wh.ensure("vector_rejects", rejects.schema)
-        wh.append("vector_rejects", rejects)
+    wh.keep_batch("vector_stream_rejects", rejected_vectors(batch, articles, encoder), batch_id)
     fresh = usable_vectors(batch, articles, encoder)
     rows = prepared.join(fresh, "line_no").select(
-        "id", F.col("embedding").alias("values"), "metadata", "embedded_at", F.lit(0).alias("_part"))
+        "id", F.col("embedding").alias("values"), "metadata", "embedded_at", _bucket("id"))
     upsert_latest(wh, INDEX_STATE, rows, ["id"], ["embedded_at"], "_part")
 
 
@@ -161,6 +161,6 @@ def stream_vector_upserts(spark: SparkSession, data_dir: str, encoder: str = DEF
     wh.replace("prepared_articles", prepare(articles), skip_empty=False)
     prepared = wh.read("prepared_articles")
     stream = table_stream(spark, data_dir, ARTICLE_VECTORS)
-    run_until_caught_up(stream, lambda df, _: apply_vector_batch(wh, df, prepared, articles, encoder),
+    run_until_caught_up(stream, lambda df, n: apply_vector_batch(wh, df, n, prepared, articles, encoder),
                         f"{wh.root}/_checkpoints/vectors")
     return wh.read(INDEX_STATE).select("id", "values", "metadata")
