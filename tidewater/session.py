@@ -8,7 +8,6 @@ gets a private temporary folder, which is what tests and laptops use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,8 +69,5 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never-reused folder under the shared folder for one run of one job."""
-    folder = f"{shared_folder(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    """The path of a fresh, never-reused folder under the shared folder; its first write creates it."""
+    return f"{shared_folder(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"

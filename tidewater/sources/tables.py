@@ -61,21 +61,8 @@ INCREMENTAL_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()),
 ])
 
-SESSION_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("userId", T.LongType()),
-    T.StructField("sessionId", T.StringType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType()),
-])
-
 METADATA_TYPE = T.StructType([T.StructField("title", T.StringType())])
 
-VECTOR_INDEX_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("values", T.ArrayType(T.FloatType())),
-    T.StructField("metadata", METADATA_TYPE),
-])
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
