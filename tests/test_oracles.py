@@ -6,7 +6,7 @@ import os
 import pytest
 
 from oracle import diff, duck_rows
-from tidewater.plans import articles, extracts, forecasting, payloads, sessions, weather
+from tidewater.plans import api_runs, articles, extracts, forecasting, payloads, sessions, weather
 
 CASES = [
     (weather.current_weather_history, weather.CURRENT_HISTORY_SQL),
@@ -26,6 +26,7 @@ CASES = [
     (payloads.flatten_payloads, payloads.FLATTEN_PAYLOADS_SQL),
     (payloads.validate_payloads, payloads.VALIDATE_PAYLOADS_SQL),
     (payloads.latest_payload_days, payloads.LATEST_PAYLOAD_DAYS_SQL),
+    (payloads.fill_history_gaps, payloads.FILL_HISTORY_GAPS_SQL),
     (payloads.payload_corrections, payloads.PAYLOAD_CORRECTIONS_SQL),
     (payloads.reconcile_history_payloads, payloads.RECONCILE_HISTORY_PAYLOADS_SQL),
     (payloads.refresh_all_locations, payloads.REFRESHED_DAILY_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (payloads.nightly_weather_run, payloads.METRICS_FROM_PAYLOADS_SQL),
     (payloads.expand_locations, payloads.EXPAND_LOCATIONS_SQL),
     (payloads.plan_location_requests, payloads.PLAN_LOCATION_REQUESTS_SQL),
+    (api_runs.backfill_daily_extracts, api_runs.BACKFILL_DAILY_EXTRACTS_SQL),
     (extracts.count_extract_lines, extracts.COUNT_EXTRACT_LINES_SQL),
     (extracts.name_extract_files, extracts.NAME_EXTRACT_FILES_SQL),
     (extracts.extract_day_gaps, extracts.EXTRACT_DAY_GAPS_SQL),
@@ -43,6 +45,7 @@ CASES = [
     (sessions.check_session_unique, sessions.CHECK_SESSION_UNIQUE_SQL),
     (sessions.session_quality_gate, sessions.SESSION_QUALITY_GATE_SQL),
     (sessions.check_channel_conflicts, sessions.CHECK_CHANNEL_CONFLICTS_SQL),
+    (sessions.weekly_channel_report, sessions.WEEKLY_CHANNEL_REPORT_SQL),
     (sessions.session_snapshot, sessions.SESSION_SNAPSHOT_SQL),
     (sessions.sessions_as_of, sessions.SESSIONS_AS_OF_SQL),
     (sessions.detect_session_changes, sessions.DETECT_SESSION_CHANGES_SQL),

@@ -214,8 +214,11 @@ def vector_top_k(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCO
 
 def search_articles(spark: SparkSession, data_dir: str, encoder: str = DEFAULT_ENCODER) -> DataFrame:
     """Each query's top articles with scores and 50-character title previews."""
-    index = stored_index(spark, data_dir, encoder)
-    queries = search_queries_of(spark, data_dir, encoder)
+    return answer_queries(stored_index(spark, data_dir, encoder), search_queries_of(spark, data_dir, encoder))
+
+
+def answer_queries(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """Top articles of a stored index for each query, with scores and previews."""
     hits = exact_top_k(index, queries)
     titles = index.select("id", F.col("metadata.title").alias("_title"))
     return hits.join(titles, "id").join(queries.select("query_id", "query_text"), "query_id").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import history as H
 from tidewater.operators import quality as Q
-from tidewater.operators.windows import weather_metrics_of
+from tidewater.operators.windows import day_gaps, weather_metrics_of
 from tidewater.plans.weather import (
     CURRENT_HISTORY_SQL,
     KEY,
@@ -31,12 +31,14 @@ from tidewater.sources.tables import (
     DAILY_SCHEMA,
     LOCATIONS,
     SINGLE_LOCATION_SCHEMA,
+    WEATHER_HISTORY,
     WEATHER_PAYLOADS,
     read_table,
 )
 from tidewater.functions.text import composite_key
 
 DAILY_TABLE = "weather_historical"
+STORED_HISTORY = "weather_history"
 MEASURES = ["temp_max", "temp_min", "temp_mean", "precipitation", "weather_code"]
 
 
@@ -96,6 +98,36 @@ QUALIFY row_number() OVER (PARTITION BY location_name, date ORDER BY fetched_at
 """
 
 
+def fill_history_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fill days that a location's stored history lacks from the newest payload that covers them.
+
+    The rows join the stored table as one new batch, so all of them appear or none, and rows that were
+    there stay as they are. Their ``loaded_at`` is the time of the fetch. Days that no payload covers
+    are listed in ``open_history_gaps``. A second run finds nothing left to fill.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "fill_history_gaps")
+    if not wh.exists(STORED_HISTORY):
+        wh.keep_batch(STORED_HISTORY, read_table(spark, data_dir, WEATHER_HISTORY), 0)
+    stored = wh.read(STORED_HISTORY)
+    gaps = day_gaps(stored, "location_name", "date", "date")
+    covered = P.flatten(P.valid_payloads(_payloads(spark, data_dir))).join(gaps, KEY, "left_semi")
+    fills = wh.read_staged(wh.stage("history_fills", P.latest_days(covered).select(*DAILY_COLUMNS, "payload_id", "fetched_at")))
+    wh.replace("open_history_gaps", gaps.join(fills, KEY, "left_anti"), skip_empty=False)
+    last_batch = stored.agg(F.max("batch_id")).first()[0] or 0
+    wh.keep_batch(STORED_HISTORY, fills.select(*DAILY_COLUMNS, F.col("fetched_at").alias("loaded_at")), last_batch + 1)
+    return fills.drop("fetched_at")
+
+
+FILL_HISTORY_GAPS_SQL = f"""
+SELECT p.location_name, p.latitude, p.longitude, p.date, p.temp_max, p.temp_min, p.temp_mean, p.precipitation,
+       p.weather_code, p.payload_id
+FROM ({LATEST_PAYLOAD_DAYS_SQL}) p
+JOIN (SELECT location_name, min(date) AS lo, max(date) AS hi FROM weather_history GROUP BY 1) s
+  ON p.location_name = s.location_name AND p.date BETWEEN s.lo AND s.hi
+WHERE NOT EXISTS (SELECT 1 FROM weather_history h WHERE h.location_name = p.location_name AND h.date = p.date)
+"""
+
+
 def payload_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location-days whose values were revised between successive fetches."""
     return P.payload_corrections(_payloads(spark, data_dir))

@@ -265,3 +265,26 @@ def build_session_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse
         stored = wh.read(snapshot) if wh.exists(snapshot) else None
         wh.replace(snapshot, H.merge_timestamp_run(stored, summary, ["sessionId"], "ts"), skip_empty=False)
     return summary
+
+
+# ----------------------------------------------------------------------------- channel report
+def weekly_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions and users per channel and week, which starts on Monday.
+
+    A session belongs to the week of its latest time; case and outer spaces of a channel don't matter.
+    """
+    times = read_table(spark, data_dir, SESSION_TIMESTAMP).where(F.col("ts").isNotNull())
+    latest = times.groupBy("sessionId").agg(F.max("ts").alias("ts"))
+    channels = read_table(spark, data_dir, USER_SESSION_CHANNEL).select(
+        "userId", "sessionId", F.lower(F.trim("channel")).alias("channel"))
+    week = F.trunc(F.to_date("ts"), "week")
+    return channels.join(latest, "sessionId").groupBy(week.alias("week_start"), "channel").agg(
+        F.count_distinct("sessionId").alias("n_sessions"), F.count_distinct("userId").alias("n_users"))
+
+
+WEEKLY_CHANNEL_REPORT_SQL = """
+WITH latest AS (SELECT sessionId, max(ts) AS ts FROM session_timestamp WHERE ts IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('week', l.ts) AS DATE) AS week_start, lower(trim(c.channel)) AS channel,
+       count(DISTINCT c.sessionId) AS n_sessions, count(DISTINCT c.userId) AS n_users
+FROM user_session_channel c JOIN latest l ON c.sessionId = l.sessionId GROUP BY 1, 2
+"""

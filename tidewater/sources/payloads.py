@@ -104,7 +104,11 @@ def refreshed_daily(payloads: DataFrame) -> DataFrame:
 
 def latest_payload_days(payloads: DataFrame) -> DataFrame:
     """Per (location, day), the values of the most recent valid payload covering it."""
-    flat = flatten(valid_payloads(payloads))  # repeated payloads don't change a maximum
+    return latest_days(flatten(valid_payloads(payloads)))  # repeated payloads don't change a maximum
+
+
+def latest_days(flat: DataFrame) -> DataFrame:
+    """Of flattened payloads, the values with the latest fetch per location and day."""
     values = ["latitude", "longitude", "temp_max", "temp_min", "temp_mean", "precipitation",
               "weather_code", "fetched_at", "payload_id"]
     best = latest_by(flat, ["location_name", "date"], ["fetched_at", "payload_id"], values)

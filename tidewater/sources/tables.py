@@ -20,6 +20,8 @@ SESSION_TIMESTAMP = "session_timestamp"
 ARTICLES = "articles"
 ARTICLE_VECTORS = "article_vectors"
 SEARCH_QUERIES = "search_queries"
+API_ANSWERS = "api_answers"
+REMOTE_FILES = "remote_files"
 
 # Columns of the loaded daily weather table, in table order.
 DAILY_COLUMNS = [
