@@ -25,6 +25,8 @@ from tidewater.session import shared_folder
 SAMPLES = 8  # pages of a host that are aligned, at most
 SMALL = 20_000  # hosts whose wrappers may be sent to all executors; more are joined by a shuffle
 SHARE = 0.6  # of a page's text that its main element holds at least
+DEPTH = 400  # elements nested deeper become siblings, much as in browsers
+COMPARISONS = 4_000_000  # of elements, that aligning two sample pages may take; larger pairs are not aligned
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -53,11 +55,15 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", False, False)
         self.open, self.order, self.block = [self.root], [], None
+        self.size = 1
 
     def _push(self, tag: str, marks: str) -> None:
-        top = self.open[-1]
-        node = Node(tag, marks, any(x.tag in ("article", "main") for x in self.open), top.skip)
-        top.children.append(node)
+        skip = self.open[-1].skip
+        if len(self.open) > DEPTH:
+            self.open.pop()
+        node = Node(tag, marks, any(x.tag in ("article", "main") for x in self.open), skip)
+        self.open[-1].children.append(node)
+        self.size += 1
         self.open.append(node)
         self.block = None
 
@@ -91,13 +97,13 @@ class _Builder(HTMLParser):
         self.block.append(data)
 
 
-def parse(html: str) -> tuple[Node, list[tuple[Node, tuple, str]]]:
-    """The tree of a page and its blocks of text in order: (node, labels from the root on, text)."""
+def parse(html: str) -> tuple[Node, list[tuple[Node, tuple, str]], int]:
+    """The tree of a page, its blocks of text in order (node, labels from the root on, text) and its number of elements."""
     builder = _Builder()
     builder.feed(html)
     builder.close()
     blocks = [(node, path, " ".join("".join(parts).split())) for node, path, parts in builder.order]
-    return builder.root, [b for b in blocks if b[2]]
+    return builder.root, [b for b in blocks if b[2]], builder.size
 
 
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -120,18 +126,19 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 def learn_wrapper(pages: list[str]) -> dict:
     """``main``, the labels down to the main element, and ``fixed``, the template text in it."""
-    trees = [parse(html) for html in pages]
+    trees = sorted((parse(html) for html in pages), key=lambda tree: tree[2])
     same: Counter = Counter()
-    root, blocks = trees[0]
-    for other, other_blocks in trees[1:]:
+    root, blocks, size = trees[0]
+    aligned = [tree for tree in trees[1:] if size * tree[2] <= COMPARISONS]
+    for other, other_blocks, _ in aligned:
         text = {id(node): t for node, _, t in other_blocks}
         partner = {id(x): text.get(id(y)) for x, y in match_trees(root, other)[1]}
         same.update(k for k, (node, _, t) in enumerate(blocks) if partner.get(id(node)) == t)
     # text in all of a few pages could be one article at several addresses
-    fixed = {k for k, n in same.items() if len(trees) >= 4 and n == len(trees) - 1}
+    fixed = {k for k, n in same.items() if len(aligned) >= 3 and n == len(aligned)}
     fixed_text = {(blocks[k][1], blocks[k][2]) for k in fixed}
     held: Counter = Counter()
-    for _, found in trees:
+    for _, found, _ in trees:
         for node, path, text in found:
             if not node.skip and (path, text) not in fixed_text:
                 for n in range(len(path) + 1):
@@ -143,7 +150,7 @@ def learn_wrapper(pages: list[str]) -> dict:
 
 def extract(html: str, wrapper: dict | None) -> str:
     """Main text of a page: one line for each block."""
-    _, blocks = parse(html)
+    _, blocks, _ = parse(html)
     main = tuple(wrapper["main"]) if wrapper else None
     if main is None or not any(path[: len(main)] == main for node, path, _ in blocks if not node.skip):
         wrapper = learn_wrapper([html])

@@ -216,7 +216,7 @@ def train_toxicity(labelled: DataFrame, texts_per_label: int = TRAINING_TEXTS) -
         x, text, _ = evidence.windows(data, bounds)
         out = np.zeros((len(bounds) - 1, WINDOW * 2), np.float32)
         order = np.argsort(x.sum(axis=(1, 2)), kind="stable")
-        out[text[order]] = x[order].reshape(len(x), -1)  # the last one written is the largest
+        out[text[order]] = x[order].reshape(len(x), WINDOW * 2)  # the last one written is the largest
         return {"x": list(out)}
 
     rows = measure_texts(chosen.where("NOT first"), "text", ["toxic"], worst, "x array<float>").select("x", "row.toxic").orderBy("x", "toxic").collect()
