@@ -22,8 +22,8 @@ def languages(docs):
 
 
 def toxic(docs):
-    labelled = docs.select("id", "text", (F.col("id") % 2).alias("toxic"))
-    return toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled), docs.columns)
+    model = toxicity.train_toxicity(docs.select("id", "text"), docs.select("id", (F.col("id") % 2).alias("toxic")))
+    return toxicity.score_toxicity(docs, model, docs.columns)
 
 
 def quality(docs):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import words as W
 from tidewater.llm.texts import measure_texts
+from tidewater.session import shared_folder
 
 WINDOW = 32  # words; windows start at every half
 LETTERS = 5  # length of the runs of letters inside words
@@ -195,20 +196,25 @@ def _find_evidence(texts: DataFrame) -> Evidence:
     return Evidence({r.feature: r.weight / 4 for r in counts.collect()})
 
 
-def train_toxicity(labelled: DataFrame, texts_per_label: int = TRAINING_TEXTS) -> tuple[Evidence, WindowReader]:
-    """Evidence and network from rows (id, text, toxic), of which a hash picks about ``texts_per_label`` for each label.
+def train_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = TRAINING_TEXTS) -> tuple[Evidence, WindowReader]:
+    """Evidence and network from rows (id, text) and (id, toxic); a hash picks about ``texts_per_label`` for each label.
 
-    Rows with a null text or a label other than 0 and 1 are not used. Without both labels every text
-    scores the same.
+    The sample is picked by id, so other texts are never moved. Rows with a null id or text or a label
+    other than 0 and 1 are not used. Without both labels every text scores the same.
     """
-    usable = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
+    shared_folder(docs.sparkSession)
+    texts = docs.where("text IS NOT NULL")
+    usable = texts.select("id").join(labels.where("toxic IN (0, 1)"), "id")
     n = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
     reader, nothing = WindowReader(), Evidence({})
     if len(n) < 2:
         return nothing, reader
     part = F.when(F.col("toxic") == 1, texts_per_label / n[1]).otherwise(texts_per_label / n[0])
     pick = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    chosen = usable.where(pick < part * 1_000_000).select("text", F.col("toxic").cast("int").alias("toxic"), (F.xxhash64("id", F.lit(1)) % 2 == 0).alias("first")).checkpoint()
+    picked = usable.where(pick < part * 1_000_000).select("id", F.col("toxic").cast("int").alias("toxic")).distinct().checkpoint()
+    if picked.count() <= 4 * texts_per_label:
+        picked = F.broadcast(picked)
+    chosen = texts.join(picked, "id").select("text", "toxic", (F.xxhash64("id", F.lit(1)) % 2 == 0).alias("first")).checkpoint()
     evidence = _find_evidence(chosen.where("first"))
 
     def worst(data: np.ndarray, bounds: np.ndarray) -> dict:
@@ -219,7 +225,8 @@ def train_toxicity(labelled: DataFrame, texts_per_label: int = TRAINING_TEXTS) -
         out[text[order]] = x[order].reshape(len(x), WINDOW * 2)  # the last one written is the largest
         return {"x": list(out)}
 
-    rows = measure_texts(chosen.where("NOT first"), "text", ["toxic"], worst, "x array<float>").select("x", "row.toxic").orderBy("x", "toxic").collect()
+    rows = measure_texts(chosen.where("NOT first"), "text", ["toxic"], worst, "x array<float>").select("x", "row.toxic").collect()  # half of the sample at most
+    rows.sort()  # so that every run trains alike
     if rows:
         reader.train(np.array([r.x for r in rows], np.float32).reshape(-1, WINDOW, 2), np.array([r.toxic for r in rows], np.float32))
     return evidence, reader
@@ -245,6 +252,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     known = labels.where(~held_out).select("doc_id", "toxic").distinct()
-    model = train_toxicity(docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "id"))
+    model = train_toxicity(docs.select(F.col("doc_id").alias("id"), "text"), known.withColumnRenamed("doc_id", "id"))
     scored = score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model, ["doc_id", "held_out"])
     return scored.select("row.*", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
