@@ -70,6 +70,18 @@ def test_passages_are_found_with_edits_and_clean_texts_left(spark, docs):
     assert contamination.without_passages(docs.union(more), benchmark).count() == docs.count()
 
 
+def test_passages_with_as_many_edits_as_allowed_are_found(spark):
+    """Letters put in all along a passage spread what it shares with the item over many diagonals."""
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    items = [(i, letters(100 + 10 * i)) for i in range(60)]
+    most = {i: int(len(t) * contamination.EDITS) for i, t in items}
+    step = {i: len(t) // (most[i] + 1) + 1 for i, t in items}
+    texts = [(i, letters(draw.randrange(500)) + "0".join(t[k:k + step[i]] for k in range(0, len(t), step[i])) + letters(50)) for i, t in items]
+    found = contamination.find_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     draw = random.Random(1)
     rows = [(i, ["a", "b", "c", None][i % 4 if i % 3 else 0], draw.randrange(400)) for i in range(3000)]

@@ -80,14 +80,15 @@ class PassageIndex:
         zero = len(plain) + int(self.length.max()) + int(width.max(initial=0))  # keeps bands positive
         band = (np.repeat(at, n) - self.place[post] + zero) // width
         size = len(plain) + zero + 2
-        for shift in (0, 1):  # bands are two widths wide and start at every width
-            key = (text * len(self.ids) + item) * size + band - shift
-            found, count = np.unique(key, return_counts=True)
-            which = found // size
-            enough = count >= self.least[which % len(self.ids)]
-            for k, w in zip(found[enough].tolist(), which[enough].tolist()):
-                i = w % len(self.ids)
-                yield w // len(self.ids), i, (k % size) * (int(self.edits[i]) + 1) - zero
+        # every window is two bands wide and starts at every band, so any width neighbouring diagonals lie in one
+        bands, hits = np.unique((text * len(self.ids) + item) * size + band, return_counts=True)
+        found, window = np.unique(np.concatenate((bands, bands - 1)), return_inverse=True)
+        count = np.bincount(window, np.concatenate((hits, hits)), len(found))
+        which = found // size
+        enough = count >= self.least[which % len(self.ids)]
+        for k, w in zip(found[enough].tolist(), which[enough].tolist()):
+            i = w % len(self.ids)
+            yield w // len(self.ids), i, (k % size) * (int(self.edits[i]) + 1) - zero
 
 
 def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
