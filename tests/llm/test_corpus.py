@@ -147,6 +147,18 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert not any(x in out[0] + out[1] for x in ("555-0143", "4000123412341234", "Smith", "10.1.2.3"))
 
 
+def surrogates(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(personal_data.replace_personal_data(docs, ["doc_id"], "key").collect(), key=lambda r: r.row.doc_id)]
+
+
+def test_secrets_behind_names_in_any_case(spark):
+    # Made-up secrets.
+    out = surrogates(spark, 'TOKEN = "9233A8EC77"', "Password: hunter22x", "API_KEY=Zx81Zx81")
+    assert re.fullmatch(r'TOKEN = "\d{4}[A-Z]\d[A-Z]{2}\d\d"', out[0]) and out[1].startswith("Password: ") and out[2].startswith("API_KEY=")
+    assert not any(x in " ".join(out) for x in ("9233A8EC77", "hunter22x", "Zx81Zx81"))
+
+
 def test_page_text_leaves_out_boilerplate(spark):
     page = "<html><body><nav>Menu</nav><div class=sidebar>Side</div><main><p>First {0} &amp; text\n here<p>Second {0}</main><div id=comments>Bad</div></body></html>"
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None), (10, "x", "")], "page_id long, url string, html string")

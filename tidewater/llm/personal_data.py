@@ -32,7 +32,7 @@ PATTERN = r"(?<!\w)(?:" + "|".join([
     r"(?:\d{4}[ -]?){3}\d{1,7}(?!\w)",  # payment cards
     r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",  # bank accounts
     r"AKIA[A-Z0-9]{16}(?!\w)",  # access keys
-    r"(?<=(?:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\"']?)[^\s\"']{6,}",  # other secrets; what names them stays
+    r"(?<=(?i:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\"']?)[^\s\"']{6,}",  # other secrets; what names them stays
     rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # people
 ]) + ")"
 _LETTERS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
