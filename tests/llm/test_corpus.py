@@ -159,6 +159,15 @@ def test_secrets_behind_names_in_any_case(spark):
     assert not any(x in " ".join(out) for x in ("9233A8EC77", "hunter22x", "Zx81Zx81"))
 
 
+def test_surrogates_in_every_script_and_for_values_without_letters(spark):
+    # Made-up people and secrets; the single digits leave no free surrogate of their length.
+    texts = ["Herr Müüß", "Mrs Παπαδοπούλου", "password: ********", "token: ŐŰ漢字한국अआ", *(f"secret: {i}*****" for i in range(10))]
+    out = surrogates(spark, *texts)
+    assert len(set(out)) == len(texts) and not set(out) & set(texts)
+    assert re.fullmatch("Herr [A-Z][à-ÿß-žŉĸ]{3}", out[0]) and re.fullmatch(r"Mrs [Ͱ-Ͽ]{12}", out[1])
+    assert re.fullmatch(r"password: \w{12}", out[2]) and not set("ŐŰ漢字한국अआ") & set(out[3])
+
+
 def test_page_text_leaves_out_boilerplate(spark):
     page = "<html><body><nav>Menu</nav><div class=sidebar>Side</div><main><p>First {0} &amp; text\n here<p>Second {0}</main><div id=comments>Bad</div></body></html>"
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None), (10, "x", "")], "page_id long, url string, html string")

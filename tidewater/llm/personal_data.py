@@ -10,6 +10,8 @@ value of the corpus are drawn again until all are distinct. All of it runs as Da
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +38,35 @@ PATTERN = r"(?<!\w)(?:" + "|".join([
     rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # people
 ]) + ")"
 _LETTERS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-            "абвгдежзиклмнопрстуфхцчшщэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
+            "абвгдежзиклмнопрстуфхцчшщэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "ёйъыь", "ЁЙЪЫЬ"]
+_LARGE_SCRIPTS = {"Han": "".join(map(chr, range(0x4E00, 0x5000))), "Hangul": "".join(map(chr, range(0xAC00, 0xAE00)))}
+
+
+def _alphabets() -> str:
+    """Letters and numbers of further scripts, those of one kind together, with a space between kinds."""
+    kinds: dict[tuple, str] = {}
+    for c in map(chr, range(0xAA, 0x3100)):
+        if unicodedata.category(c)[0] in "LN" and c not in "".join(_LETTERS):
+            # by ranges too, which keeps everyday letters apart from rare ones
+            kind = unicodedata.name(c, "").split(" ")[0], unicodedata.category(c), ord(c) // 0x180
+            kinds[kind] = kinds.get(kind, "") + c
+    return " ".join(k for k in kinds.values() if len(k) > 1)
 
 
 def _redrawn(value: str, seed: str) -> str:
-    """SQL for a value with each letter and digit replaced by one of its kind, drawn by a hash."""
-    draw = f"abs(xxhash64(seed, i)) % "
-    cases = " ".join(f"WHEN contains('{kind}', c) THEN substr('{kind}', CAST({draw}{len(kind)} AS int) + 1, 1)" for kind in _LETTERS)
-    return f"array_join(transform(split({value}, ''), (c, i) -> CASE {cases} ELSE c END), '')".replace("seed", seed)
+    """SQL for a value with each letter and digit replaced by one of its kind, drawn by a hash.
+
+    Letters of scripts without an alphabet here become Latin ones. A value without letters and digits
+    becomes a word, and one that was drawn in vain many times grows, so there is always a free surrogate.
+    """
+    draw = "abs(xxhash64(seed, i))"
+    one_of = lambda kind: f"substr('{kind}', CAST({draw} % {len(kind)} AS int) + 1, 1)"
+    cases = " ".join(f"WHEN contains('{kind}', c) THEN {one_of(kind)}" for kind in _LETTERS)
+    cases += r" WHEN NOT c RLIKE r'[\p{L}\p{N}]' THEN c"
+    cases += "".join(rf" WHEN c RLIKE r'\p{{Is{script}}}' THEN {one_of(kind)}" for script, kind in _LARGE_SCRIPTS.items())
+    other = f"get(transform(filter(split('{_alphabets()}', ' '), k -> contains(k, c)), k -> substr(k, CAST({draw} % length(k) AS int) + 1, 1)), 0)"
+    base = rf"concat(CASE WHEN {value} RLIKE r'[\p{{L}}\p{{N}}]' THEN {value} ELSE '{'x' * 12}' END, repeat('x', attempt - 20))"
+    return f"array_join(transform(split({base}, ''), (c, i) -> CASE {cases} ELSE coalesce({other}, {one_of(_LETTERS[1])}) END), '')".replace("seed", seed)
 
 
 def _surrogate(key: str) -> Column:
