@@ -168,6 +168,14 @@ def test_surrogates_in_every_script_and_for_values_without_letters(spark):
     assert re.fullmatch(r"password: \w{12}", out[2]) and not set("ŐŰ漢字한국अआ") & set(out[3])
 
 
+def test_bare_names_of_titled_people_get_the_same_surrogate(spark):
+    # Made-up people.
+    out = surrogates(spark, "Mrs Anna Smith came. Smith said: Anna Smith is Anna, not Smithson. Herr Groß? Groß!", "Smith without a title")
+    given, family, other = re.match(r"Mrs (\w+) (\w+) came.*Herr (\w+)", out[0]).groups()
+    assert out[0] == f"Mrs {given} {family} came. {family} said: {given} {family} is {given}, not Smithson. Herr {other}? {other}!"
+    assert "Smith" != family and other != "Groß" and out[1] == "Smith without a title"
+
+
 def test_page_text_leaves_out_boilerplate(spark):
     page = "<html><body><nav>Menu</nav><div class=sidebar>Side</div><main><p>First {0} &amp; text\n here<p>Second {0}</main><div id=comments>Bad</div></body></html>"
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None), (10, "x", "")], "page_id long, url string, html string")

@@ -5,7 +5,8 @@ letters by small ones, letters of a script by letters of that script, so length
 Addresses on the internet stay valid, and people keep their title and get a given name of the gender
 that it tells. One value gets the same surrogate in all documents, and a family name alone the same
 as behind a given name, so who is who can still be told. Surrogates that fall on each other or on a
-value of the corpus are drawn again until all are distinct. All of it runs as DataFrame expressions.
+value of the corpus are drawn again until all are distinct. Where a text names somebody with a title,
+the bare full, family and given name in the same text are replaced by those of the surrogate. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ _LETTERS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVW
 _LARGE_SCRIPTS = {"Han": "".join(map(chr, range(0x4E00, 0x5000))), "Hangul": "".join(map(chr, range(0xAC00, 0xAE00)))}
 
 
+_TITLED = rf"^({FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}"
+
+
 def _alphabets() -> str:
     """Letters and numbers of further scripts, those of one kind together, with a space between kinds."""
     kinds: dict[tuple, str] = {}
@@ -72,7 +76,6 @@ def _redrawn(value: str, seed: str) -> str:
 def _surrogate(key: str) -> Column:
     """A surrogate for ``value`` at the given ``attempt``."""
     seed = f"concat_ws('|', '{key}', value, attempt)"
-    titled = rf"^({FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}"
     lists = " ".join(
         f"WHEN value RLIKE r'^({FEMALE_TITLES if kind.startswith('female') else MALE_TITLES})\\.? ' AND "
         f"{'' if kind.endswith('cyrillic') else 'NOT '}value RLIKE r'\\p{{IsCyrillic}}' THEN split('{names}', ' ')"
@@ -83,7 +86,7 @@ def _surrogate(key: str) -> Column:
               + _redrawn(family, f"concat_ws('|', '{key}', {family}, CASE WHEN attempt > 9 OR size(split(value, ' ')) < 3 THEN attempt ELSE 0 END)") + ")")
     octets = f"array_join(transform(sequence(1, 4), i -> CAST(abs(xxhash64({seed}, i)) % 254 + 1 AS string)), '.')"
     mail = f"concat({_redrawn('''substring_index(value, '.', size(split(value, r'[.]')) - 1)''', seed)}, '.', substring_index(value, '.', -1))"
-    return F.expr(rf"CASE WHEN value RLIKE r'{titled}' THEN {person} WHEN value RLIKE r'^(\d+\.){{3}}\d+$' THEN {octets} "
+    return F.expr(rf"CASE WHEN value RLIKE r'{_TITLED}' THEN {person} WHEN value RLIKE r'^(\d+\.){{3}}\d+$' THEN {octets} "
                   rf"WHEN contains(value, '@') THEN {mail} ELSE {_redrawn('value', seed)} END")
 
 
@@ -103,6 +106,22 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         drawn = made.join(taken, "new", "left").select("value", (F.col("attempt") + again.cast("int")).alias("attempt")).checkpoint()
 
 
+def _with_bare_names(some: DataFrame) -> DataFrame:
+    """``found`` as (value, owner) with the bare names of a text's titled people, and the ``pattern`` that finds it all.
+
+    The owner of a bare name is the titled person, that of any other value the value itself.
+    """
+    names = f"""array_sort(flatten(transform(array_distinct(filter(found, v -> v RLIKE r'{_TITLED}')), p -> transform(
+        array_distinct(array(substr(p, instr(p, ' ') + 1), element_at(split(p, ' '), -1), split(p, ' ')[1])), n -> struct(n AS name, p AS owner)))),
+        (a, b) -> length(b.name) - length(a.name))"""
+    bare = F.concat(F.lit(r"|(?<![\p{L}\p{N}_])(?:"), F.expr("array_join(array_distinct(names.name), '|')"), F.lit(r")(?![\p{L}\p{N}_])"))
+    some = some.withColumn("names", F.expr(names))
+    some = some.withColumn("pattern", F.concat(F.lit(f"({PATTERN}"), F.when(F.size("names") > 0, bare).otherwise(""), F.lit(")")))
+    found = F.when(F.size("names") > 0, F.regexp_extract_all("text", "pattern", F.lit(0))).otherwise(F.col("found"))
+    owned = F.expr("transform(found, v -> struct(v AS value, coalesce(get(filter(names, n -> n.name = v), 0).owner, v) AS owner))")
+    return some.withColumn("found", found).withColumn("found", owned).drop("names")
+
+
 def replace_personal_data(docs: DataFrame, columns: list[str], key: str, text: str = "text") -> DataFrame:
     """``row`` (the given columns), ``text`` with surrogates and ``n_replaced``, one row per document.
 
@@ -112,11 +131,13 @@ def replace_personal_data(docs: DataFrame, columns: list[str], key: str, text: s
     shared_folder(docs.sparkSession)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(text).alias("text"))
     found = rows.withColumn("found", F.coalesce(F.regexp_extract_all("text", F.lit(f"({PATTERN})"), F.lit(0)), F.array().cast("array<string>")))
-    some = found.where("size(found) > 0").withColumn("print", F.sha2("text", 256)).checkpoint()
-    places = some.select("print", F.posexplode("found").alias("at", "value")).distinct()
+    some = _with_bare_names(found.where("size(found) > 0").withColumn("print", F.sha2("text", 256)).checkpoint())
+    places = some.select("print", F.posexplode("found").alias("at", "found")).select("print", "at", F.col("found.value").alias("part"), F.col("found.owner").alias("value")).distinct()
     new = distinct_surrogates(places.select("value").distinct(), key)
-    news = places.join(new, "value").groupBy("print").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("news"))
-    pieces = F.split("text", f"({PATTERN})", -1)
+    part = F.expr("""CASE WHEN part = value THEN new WHEN part = element_at(split(value, ' '), -1) THEN element_at(split(new, ' '), -1)
+        WHEN contains(part, ' ') THEN substr(new, instr(new, ' ') + 1) ELSE split(new, ' ')[1] END""")
+    news = places.join(new, "value").withColumn("new", part).groupBy("print").agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("news"))
+    pieces = F.split("text", F.col("pattern"), -1)
     joined = F.expr("array_join(flatten(zip_with(pieces, news.new, (piece, new) -> array(piece, coalesce(new, '')))), '')")
     changed = some.join(news, "print").withColumn("pieces", pieces).select("row", joined.alias("text"), F.size("found").cast("long").alias("n_replaced"))
     return changed.union(found.where("size(found) = 0").select("row", "text", F.lit(0).cast("long")))
