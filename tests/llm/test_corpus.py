@@ -181,3 +181,13 @@ def test_page_text_leaves_out_boilerplate(spark):
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None), (10, "x", "")], "page_id long, url string, html string")
     found = {r.row.page_id: r.text for r in page_text.extract_pages(pages, ["page_id"]).collect()}
     assert found == {**{i: f"First {i} & text here\nSecond {i}" for i in range(6)}, 9: "", 10: ""}
+
+
+@pytest.mark.parametrize("around", ["<div class='content has-sidebar'><article>{}</article>", "<div class='comments-open'>{}", "<div id=no-sidebar><div>{}</div>"])
+def test_content_in_elements_named_like_asides(around):
+    page = "<body><div class=menu>Menu</div>" + around.format("<p>Article {0} has its own long text number {0}</p>") + "<div class=sidebar>Side {0}</div></div></body>"
+    pages = [page.format(i) for i in range(5)]
+    wrapper = page_text.learn_wrapper(pages)
+    assert [page_text.extract(p, wrapper) for p in pages] == [f"Article {i} has its own long text number {i}" for i in range(5)]
+    long = "<main><p>Short {0}</p></main><div id=comments>" + "<article>A comment on {0}</article>" * 9 + "</div>"
+    assert page_text.extract(long.format(1), page_text.learn_wrapper([long.format(i) for i in range(5)])) == "Short 1"

@@ -38,12 +38,14 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class Node:
-    __slots__ = ("label", "tag", "skip", "children", "blocks")
+    __slots__ = ("label", "tag", "skip", "children", "blocks", "asides")
 
-    def __init__(self, tag: str, marks: str, inside: bool, skip: bool):
+    def __init__(self, tag: str, marks: str, inside: bool, skip: bool, asides: tuple = (), depth: int = 0):
         self.tag, self.label = tag, f"{tag}.{marks}" if marks else tag
-        own = tag in _NEVER or bool(marks and _ASIDE.search(marks.lower())) or tag == "header" and not inside
-        self.skip = skip or own and tag not in ("html", "body", "article", "main")
+        self.skip = skip or tag in _NEVER or tag == "header" and not inside
+        # depths of the elements around that are named like asides; the wrapper tells which of them hold the content
+        named = tag not in ("html", "body", "article", "main") and bool(marks and _ASIDE.search(marks.lower()))
+        self.asides = (*asides, depth) if named else asides
         self.children: list[Node] = []
         self.blocks: list[list[str]] = []  # the pieces of each own block of text, with its place among all blocks
 
@@ -58,10 +60,10 @@ class _Builder(HTMLParser):
         self.size = 1
 
     def _push(self, tag: str, marks: str) -> None:
-        skip = self.open[-1].skip
+        skip, asides = self.open[-1].skip, self.open[-1].asides
         if len(self.open) > DEPTH:
             self.open.pop()
-        node = Node(tag, marks, any(x.tag in ("article", "main") for x in self.open), skip)
+        node = Node(tag, marks, any(x.tag in ("article", "main") for x in self.open), skip, asides, len(self.open))
         self.open[-1].children.append(node)
         self.size += 1
         self.open.append(node)
@@ -124,8 +126,34 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return total + 1, pairs
 
 
+def _left_out(node: Node, path: tuple, content: set[tuple]) -> bool:
+    return node.skip or any(path[:n] not in content for n in node.asides)
+
+
+def _content_named_like_asides(blocks: list[tuple[Node, tuple, str]]) -> set[tuple]:
+    """Paths of elements such as ``div.content has-sidebar``, which hold most text though their names tell of asides.
+
+    Long comments beside a short article stay asides.
+    """
+    total, free = 0, 0
+    held, in_article, beside = Counter(), Counter(), set()
+    for node, path, text in blocks:
+        if node.skip:
+            continue
+        total += len(text)
+        articles = [n for n, label in enumerate(path, 1) if label.split(".")[0] in ("article", "main") and not _ASIDE.search(label.lower())]
+        if not node.asides:
+            free += len(text)
+            beside.update(path[:n] for n in articles[-1:])
+        for n in node.asides:
+            held[path[:n]] += len(text)
+            in_article[path[:n]] += len(text) * any(a > n for a in articles)
+    return {p for p, n in held.items() if n >= SHARE * total and all(p[: len(q)] == q for q in beside)
+            and (2 * in_article[p] > n or free < 0.1 * total)}
+
+
 def learn_wrapper(pages: list[str]) -> dict:
-    """``main``, the labels down to the main element, and ``fixed``, the template text in it."""
+    """``main``, the labels down to the main element, ``fixed``, the template text in it, and ``content``, elements that are no asides."""
     trees = sorted((parse(html) for html in pages), key=lambda tree: tree[2])
     same: Counter = Counter()
     root, blocks, size = trees[0]
@@ -137,26 +165,28 @@ def learn_wrapper(pages: list[str]) -> dict:
     # text in all of a few pages could be one article at several addresses
     fixed = {k for k, n in same.items() if len(aligned) >= 3 and n == len(aligned)}
     fixed_text = {(blocks[k][1], blocks[k][2]) for k in fixed}
+    varying = [b for _, found, _ in trees for b in found if b[1:] not in fixed_text]
+    content = _content_named_like_asides(varying)
     held: Counter = Counter()
-    for _, found, _ in trees:
-        for node, path, text in found:
-            if not node.skip and (path, text) not in fixed_text:
-                for n in range(len(path) + 1):
-                    if not n or path[n - 1].split(".")[0] in _CONTAINER:
-                        held[path[:n]] += len(text)
+    for node, path, text in varying:
+        if not _left_out(node, path, content):
+            for n in range(len(path) + 1):
+                if not n or path[n - 1].split(".")[0] in _CONTAINER:
+                    held[path[:n]] += len(text)
     main = max((p for p, n in held.items() if n >= SHARE * held[()]), key=len, default=())
-    return {"main": list(main), "fixed": sorted([list(p), t] for p, t in fixed_text if p[: len(main)] == main)}
+    return {"main": list(main), "fixed": sorted([list(p), t] for p, t in fixed_text if p[: len(main)] == main), "content": sorted(map(list, content))}
 
 
 def extract(html: str, wrapper: dict | None) -> str:
     """Main text of a page: one line for each block."""
     _, blocks, _ = parse(html)
     main = tuple(wrapper["main"]) if wrapper else None
-    if main is None or not any(path[: len(main)] == main for node, path, _ in blocks if not node.skip):
+    content = set(map(tuple, wrapper["content"])) if wrapper else set()
+    if main is None or not any(path[: len(main)] == main for node, path, _ in blocks if not _left_out(node, path, content)):
         wrapper = learn_wrapper([html])
-        main = tuple(wrapper["main"])
+        main, content = tuple(wrapper["main"]), set(map(tuple, wrapper["content"]))
     fixed = {(tuple(p), t) for p, t in wrapper["fixed"]}
-    return "\n".join(t for node, path, t in blocks if not node.skip and path[: len(main)] == main and (path, t) not in fixed)
+    return "\n".join(t for node, path, t in blocks if not _left_out(node, path, content) and path[: len(main)] == main and (path, t) not in fixed)
 
 
 def _learn(table: pa.Table) -> pa.Table:
