@@ -191,3 +191,12 @@ def test_content_in_elements_named_like_asides(around):
     assert [page_text.extract(p, wrapper) for p in pages] == [f"Article {i} has its own long text number {i}" for i in range(5)]
     long = "<main><p>Short {0}</p></main><div id=comments>" + "<article>A comment on {0}</article>" * 9 + "</div>"
     assert page_text.extract(long.format(1), page_text.learn_wrapper([long.format(i) for i in range(5)])) == "Short 1"
+
+
+def test_template_text_of_large_pages_and_mixed_layouts():
+    many = lambda i, n: "".join(f"<p>Part {k} of {i}</p>" for k in range(n))
+    page = lambda i, n: f"<body><div><p>Our shop</p>{many(i, n)}<p>All rights reserved</p></div></body>"
+    pages = [page(i, 3000 + i) for i in range(6)] + ["<body><table><tr><td>Moved</table></body>", "<body><div><p>Our shop</p><p>Gone for good</p></div></body>"]
+    wrapper = page_text.learn_wrapper(pages)
+    for i in range(6):
+        assert page_text.extract(pages[i], wrapper) == "\n".join(f"Part {k} of {i}" for k in range(3000 + i))

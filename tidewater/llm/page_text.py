@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ SAMPLES = 8  # pages of a host that are aligned, at most
 SMALL = 20_000  # hosts whose wrappers may be sent to all executors; more are joined by a shuffle
 SHARE = 0.6  # of a page's text that its main element holds at least
 DEPTH = 400  # elements nested deeper become siblings, much as in browsers
-COMPARISONS = 4_000_000  # of elements, that aligning two sample pages may take; larger pairs are not aligned
+COMPARISONS = 4_000_000  # of elements, that siblings may take; larger ones are first split at equal subtrees
+COPIES = 0.8  # of the longer page's text that versions of one page share
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -38,7 +41,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class Node:
-    __slots__ = ("label", "tag", "skip", "children", "blocks", "asides")
+    __slots__ = ("label", "tag", "skip", "children", "blocks", "asides", "texts", "size", "digest")
 
     def __init__(self, tag: str, marks: str, inside: bool, skip: bool, asides: tuple = (), depth: int = 0):
         self.tag, self.label = tag, f"{tag}.{marks}" if marks else tag
@@ -108,22 +111,130 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, tuple, str]], int]:
     return builder.root, [b for b in blocks if b[2]], builder.size
 
 
+def _sum_up(node: Node) -> None:
+    """Set the texts, size and digest of every subtree."""
+    for child in node.children:
+        _sum_up(child)
+    node.texts = tuple(filter(None, (" ".join("".join(parts).split()) for parts in node.blocks)))
+    node.size = 1 + sum(child.size for child in node.children)
+    node.digest = hash((node.label, node.texts, tuple(child.digest for child in node.children)))
+
+
+def _nodes(node: Node) -> Iterator[Node]:
+    yield node
+    for child in node.children:
+        yield from _nodes(child)
+
+
+def _in_order(a: list, b: list) -> list[tuple[int, int]]:
+    """Places of equal keys, the first with the first and so on: as many as keep the order of both lists."""
+    def numbered(keys):
+        seen: Counter = Counter()
+        for key in keys:
+            seen[key] += 1
+            yield key, seen[key]
+    place = {key: j for j, key in enumerate(numbered(b))}
+    ends, chains = [], []  # of the best chain of each length: its last place in b, and the chain
+    for i, key in enumerate(numbered(a)):
+        if key in place:
+            j = place[key]
+            n = bisect_left(ends, j)
+            ends[n:n + 1], chains[n:n + 1] = [j], [(i, j, chains[n - 1] if n else None)]
+    link, found = chains[-1] if chains else None, []
+    while link:
+        found.append(link[:2])
+        link = link[2]
+    return found[::-1]
+
+
+def _runs(a: list[Node], b: list[Node], keys: tuple[str, ...] = ("digest", "label")) -> Iterator[tuple[list[Node], list[Node]]]:
+    """Runs of siblings to be matched with each other: all at once, or between equal subtrees where they are many."""
+    if len(a) == len(b) == 1 or sum(x.size for x in a) * sum(y.size for y in b) <= COMPARISONS:
+        yield a, b
+    elif keys:
+        i = j = 0
+        for k, l in _in_order([getattr(x, keys[0]) for x in a], [getattr(y, keys[0]) for y in b]):
+            yield from _runs(a[i:k], b[j:l], keys[1:])
+            yield [a[k]], [b[l]]
+            i, j = k + 1, l + 1
+        yield from _runs(a[i:], b[j:], keys[1:])
+
+
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most pairs of nodes with equal labels, parents and order."""
+    """Simple tree matching: the most pairs of nodes with equal labels, parents and order.
+
+    Equal subtrees match as a whole. Siblings with very many elements are first split at equal subtrees.
+    """
     if a.label != b.label:
         return 0, []
-    best = [[(0, None)] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    for i, x in enumerate(a.children):
-        for j, y in enumerate(b.children):
-            n, pairs = match_trees(x, y)
-            options = [(best[i][j + 1][0], (best[i][j + 1], ())), (best[i + 1][j][0], (best[i + 1][j], ())), (best[i][j][0] + n, (best[i][j], pairs))]
+    if a.digest == b.digest:
+        return a.size, list(zip(_nodes(a), _nodes(b)))
+    total, pairs = 1, [(a, b)]
+    for xs, ys in _runs(a.children, b.children):
+        n, more = _match_siblings(xs, ys)
+        total += n
+        pairs += more
+    return total, pairs
+
+
+def _match_siblings(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    first = 0
+    while first < min(len(a), len(b)) and a[first].digest == b[first].digest:
+        first += 1
+    total, pairs = sum(x.size for x in a[:first]), [p for x, y in zip(a[:first], b[:first]) for p in zip(_nodes(x), _nodes(y))]
+    a, b = a[first:], b[first:]
+    best = [[(0, None)] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            n, inner = match_trees(x, y)
+            options = [(best[i][j + 1][0], (best[i][j + 1], ())), (best[i + 1][j][0], (best[i + 1][j], ())), (best[i][j][0] + n, (best[i][j], inner))]
             best[i + 1][j + 1] = max(options, key=lambda o: o[0])
-    total, link = best[-1][-1]
-    pairs = [(a, b)]
+    n, link = best[-1][-1]
     while link:
         pairs += link[1]
         link = link[0][1]
-    return total + 1, pairs
+    return total + n, pairs
+
+
+def _layouts(trees: list[tuple]) -> list[list[tuple]]:
+    """Pages grouped so that each shares at least half of its kinds of places for text with the first of its group."""
+    groups: list[tuple[set, list]] = []
+    for tree in trees:
+        places = {tuple(re.sub(r"\d+", "0", label) for label in path) for path in {path for _, path, _ in tree[1]}}
+        for first, group in groups:
+            if 2 * len(places & first) >= len(places | first):
+                group.append(tree)
+                break
+        else:
+            groups.append((places, [tree]))
+    return [group for _, group in groups]
+
+
+def _template(group: list[tuple]) -> set[tuple]:
+    """(path, text) of what most pages of a layout hold at matching places.
+
+    Text in all of a few pages could be one article at several addresses. For the same reason, pages
+    that are nearly equal say nothing about each other's text unless all pages share it.
+    """
+    if len(group) < 4:
+        return set()
+    same: list[Counter] = [Counter() for _ in group]
+    apart: list[Counter] = [Counter() for _ in group]
+    others = [0] * len(group)
+    for root, _, _ in group:
+        _sum_up(root)
+    length = [sum(len(t) for _, _, t in blocks) for _, blocks, _ in group]
+    for i, j in combinations(range(len(group)), 2):
+        shared = [(x, y, t) for x, y in match_trees(group[i][0], group[j][0])[1] if x.texts and y.texts for t in set(x.texts) & set(y.texts)]
+        differ = sum(len(t) for _, _, t in shared) <= COPIES * max(length[i], length[j])
+        for k, side in ((i, 0), (j, 1)):
+            keys = [(id(pair[side]), pair[2]) for pair in shared]
+            same[k].update(keys)
+            if differ:
+                apart[k].update(keys)
+                others[k] += 1
+    return {(path, t) for k, (_, blocks, _) in enumerate(group) for node, path, t in blocks
+            if same[k][id(node), t] == len(group) - 1 or apart[k][id(node), t] >= 3 and 2 * apart[k][id(node), t] > others[k]}
 
 
 def _left_out(node: Node, path: tuple, content: set[tuple]) -> bool:
@@ -154,17 +265,8 @@ def _content_named_like_asides(blocks: list[tuple[Node, tuple, str]]) -> set[tup
 
 def learn_wrapper(pages: list[str]) -> dict:
     """``main``, the labels down to the main element, ``fixed``, the template text in it, and ``content``, elements that are no asides."""
-    trees = sorted((parse(html) for html in pages), key=lambda tree: tree[2])
-    same: Counter = Counter()
-    root, blocks, size = trees[0]
-    aligned = [tree for tree in trees[1:] if size * tree[2] <= COMPARISONS]
-    for other, other_blocks, _ in aligned:
-        text = {id(node): t for node, _, t in other_blocks}
-        partner = {id(x): text.get(id(y)) for x, y in match_trees(root, other)[1]}
-        same.update(k for k, (node, _, t) in enumerate(blocks) if partner.get(id(node)) == t)
-    # text in all of a few pages could be one article at several addresses
-    fixed = {k for k, n in same.items() if len(aligned) >= 3 and n == len(aligned)}
-    fixed_text = {(blocks[k][1], blocks[k][2]) for k in fixed}
+    trees = [parse(html) for html in pages]
+    fixed_text = set().union(*map(_template, _layouts(trees)))
     varying = [b for _, found, _ in trees for b in found if b[1:] not in fixed_text]
     content = _content_named_like_asides(varying)
     held: Counter = Counter()
