@@ -82,6 +82,15 @@ def test_passages_with_as_many_edits_as_allowed_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Paris"), (3, "?!"), (4, "paris")], "item_id long, text string")
+    texts = ["Q: what is the capital of france", "What is the capital of Frances", "é Comparison, Paris!", "comparison", "What is a capital of France? P. Aris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.edits, r.start, r.n_chars) for r in contamination.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 1): (0, 3, 29), (2, 2): (0, 14, 5), (2, 4): (0, 14, 5), (4, 2): (0, 29, 7), (4, 4): (0, 29, 7)}
+    assert {r.doc_id for r in contamination.without_passages(docs, benchmark).collect()} == {1, 2, 3, 4}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     draw = random.Random(1)
     rows = [(i, ["a", "b", "c", None][i % 4 if i % 3 else 0], draw.randrange(400)) for i in range(3000)]

@@ -6,7 +6,8 @@ minus place in the item). So q-gram hits are counted in overlapping bands of dia
 bands that reach the bound are verified by an alignment that stays inside the band.
 
 Texts are compared by their letters and digits alone: white space, punctuation and the case of
-ASCII letters don't hide a passage. Lengths are counted in UTF-8 bytes of what is left.
+ASCII letters don't hide a passage. Lengths are counted in UTF-8 bytes of what is left. Short items are
+found only without edits and as whole words.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidewater.llm.texts import measure_texts
 
 Q = 10
 EDITS = 0.06  # of an item's length
-LEAST = 30  # items with fewer letters and digits are phrases that any text may hold, and are not looked for
+LEAST = 30  # items with fewer letters and digits must occur without edits, as whole words
 INDEX_BYTES = 8_000_000  # of benchmark text in one index; a larger benchmark is searched for in several passes
 FIELDS = "matches array<struct<item_id: long, edits: int, start: long, n_chars: long>>"
 
@@ -30,6 +31,7 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _PLAIN = np.zeros(256, bool)
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_IN_WORD = _PLAIN & (np.arange(256) < 128)
 
 
 def _plain(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,9 +40,16 @@ def _plain(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return _FOLD[data[at]], at, np.searchsorted(at, bounds)
 
 
-def _grams(plain: np.ndarray) -> np.ndarray:
-    starts = np.arange(max(0, len(plain) - Q + 1))
-    return W.span_hash(W.prefix_hash(plain, fold_case=False), starts, starts + Q)
+def _grams(plain: np.ndarray, q: int = Q) -> np.ndarray:
+    starts = np.arange(max(0, len(plain) - q + 1))
+    return W.span_hash(W.prefix_hash(plain, fold_case=False), starts, starts + q)
+
+
+def _whole_words(data: np.ndarray, first: np.ndarray, last: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether no word goes on before the first or after the last byte of each place, within [low, high)."""
+    before = (first > low) & _IN_WORD[data[first - 1]] & _IN_WORD[data[first]]
+    after = (last + 1 < high) & _IN_WORD[data[np.minimum(last + 1, len(data) - 1)]] & _IN_WORD[data[last]]
+    return ~(before | after)
 
 
 class PassageIndex:
@@ -48,11 +57,16 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         plain = [(i, _plain(np.frombuffer(t.encode(), np.uint8), np.zeros(1, int))[0]) for i, t in items]
-        plain = [(i, p) for i, p in plain if len(p) >= LEAST]
+        self.words: dict[int, dict[int, list[int]]] = {}  # items too short for a q-gram: ids by length and hash
+        for i, p in plain:
+            if 0 < len(p) < Q:
+                self.words.setdefault(len(p), {}).setdefault(int(_grams(p, len(p))[0]), []).append(i)
+        plain = [(i, p) for i, p in plain if len(p) >= Q]
         self.ids, self.items = [i for i, _ in plain], [p for _, p in plain]
         self.length = np.array([len(p) for p in self.items], np.int64)
         # never so many edits that the lemma asks for no common q-gram
         self.edits = np.minimum((self.length * EDITS).astype(np.int64), (self.length - Q) // Q)
+        self.edits[self.length < LEAST] = 0
         self.least = self.length + 1 - Q * (self.edits + 1)
         grams = np.concatenate([_grams(p) for p in self.items] or [np.zeros(0, np.uint64)])
         order = np.argsort(grams)
@@ -91,6 +105,14 @@ class PassageIndex:
             yield w // len(self.ids), i, (k % size) * (int(self.edits[i]) + 1) - zero
 
 
+    def word_places(self, plain: np.ndarray) -> Iterator[tuple[np.ndarray, int, dict[int, list[int]], np.ndarray]]:
+        """(places, length, ids by hash, hash at each place) of items shorter than a q-gram."""
+        for n, ids in self.words.items():
+            grams = _grams(plain, n)
+            at = np.flatnonzero(np.isin(grams, np.array(list(ids), np.uint64)))
+            yield at, n, ids, grams[at]
+
+
 def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
     """Fewest edits that turn the item into a part of the text, and that part's end.
 
@@ -110,7 +132,10 @@ def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) ->
     return int(cost[best]), low + best + len(item)
 
 
-def _finder(index: PassageIndex) -> Callable[[np.ndarray, np.ndarray], dict]:
+def _finder(index: PassageIndex, words: bool = True) -> Callable[[np.ndarray, np.ndarray], dict]:
+    """Finds the items of an index; those shorter than a q-gram only if ``words``."""
+    chars = lambda data, a, b: int(np.count_nonzero((data[a:b] & 0xC0) != 0x80))
+
     def find(data: np.ndarray, bounds: np.ndarray) -> dict:
         plain, places, at = _plain(data, bounds)
         found: list[dict] = [{} for _ in bounds[1:]]
@@ -120,8 +145,22 @@ def _finder(index: PassageIndex) -> Callable[[np.ndarray, np.ndarray], dict]:
             edits, end = banded_distance(item, text, low - int(at[t]) - most, 4 * most + 3)
             if edits <= most and (i not in found[t] or edits < found[t][i]["edits"]):
                 first, last = places[at[t] + max(0, end - len(item))], places[at[t] + min(end, len(text)) - 1]
-                chars = lambda a, b: int(np.count_nonzero((data[a:b] & 0xC0) != 0x80))
-                found[t][i] = {"item_id": index.ids[i], "edits": edits, "start": chars(bounds[t], first), "n_chars": chars(first, last + 1)}
+                if len(item) >= LEAST or _whole_words(data, first, last, bounds[t], bounds[t + 1]):
+                    found[t][i] = {"item_id": index.ids[i], "edits": edits, "start": chars(data, bounds[t], first), "n_chars": chars(data, first, last + 1)}
+        for start, n, ids, grams in index.word_places(plain) if words else ():
+            text = np.searchsorted(at, start, "right") - 1
+            inside = start + n <= at[text + 1]
+            start, text, grams = start[inside], text[inside], grams[inside]
+            first, last = places[start], places[start + n - 1]
+            whole = _whole_words(data, first, last, bounds[text], bounds[text + 1])
+            first, last, text, grams = first[whole], last[whole], text[whole], grams[whole]
+            order = np.lexsort((first, grams, text))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(text[order]) != 0) | (grams[order][1:] != grams[order][:-1])
+            for k in order[new].tolist():  # the first place in each text
+                t, a, b = int(text[k]), first[k], last[k] + 1
+                for i in ids[int(grams[k])]:
+                    found[t]["word", i] = {"item_id": i, "edits": 0, "start": chars(data, bounds[t], a), "n_chars": chars(data, a, b)}
         return {"matches": [list(x.values()) for x in found]}
     return find
 
@@ -152,9 +191,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", tex
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
+    """The documents that hold no benchmark item, unchanged.
+
+    Items with fewer than ``Q`` letters and digits, such as "yes" or "Paris", drop no document.
+    """
     for index in _indexes(benchmark, item_id, item):
-        docs = measure_texts(docs, text, docs.columns, _finder(index), FIELDS).where("size(matches) = 0").select("row.*")
+        docs = measure_texts(docs, text, docs.columns, _finder(index, words=False), FIELDS).where("size(matches) = 0").select("row.*")
     return docs
 
 
