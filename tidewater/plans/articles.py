@@ -2,8 +2,8 @@
 
 Articles are numbered gap-free in file order (``line_no``); that position, as
 text, is the article id used by the vector index. Title vectors come from an
-encoder (the delivered ``article_vectors``, or ``hashed_title_embeddings`` as an
-offline lexical stand-in); a query is only compared with vectors of its own
+encoder (the delivered ``article_vectors``, one learned from the titles, or
+``hashed_title_embeddings`` as a lexical stand-in); a query is only compared with vectors of its own
 encoder.
 """
 
@@ -14,16 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.encoders import batch_encoder
 from tidewater.functions.text import concat_title, fill_null_text, text_preview
 from tidewater.functions.vectors import DIMENSION, HASHED_ENCODER_NAME, hashed_embeddings
 from tidewater.operators.current import latest_by
 from tidewater.operators.search import approx_top_k, codes, exact_top_k
 from tidewater.operators.sequence import sequential_ids
+from tidewater.operators.text_encoder import encode, learn_encoder
 from tidewater.session import new_run_folder
 from tidewater.sinks.warehouse import Warehouse
 from tidewater.sources.tables import ARTICLE_VECTORS, ARTICLES, METADATA_TYPE, SEARCH_QUERIES, read_table
 
 DEFAULT_ENCODER = "text-encoder-a"
+LEARNED_ENCODER_NAME = "learned-contexts-384"
 BATCH_SIZE = 100
 INDEX_TABLE = "article_index"
 ARTICLE_COLUMNS = ["line_no", "title", "subtitle", "url", "author", "published_on", "claps", "reading_time"]
@@ -289,14 +292,16 @@ def embed_article_titles(spark: SparkSession, data_dir: str, encoder_factory=Non
 
     ``encoder_factory`` is a zero-argument callable returning a function that maps
     a list of texts to a list of vectors (for example a sentence-embedding model);
-    it is called once per task and applied to Arrow batches. Without one, the
-    offline hashed encoder is used.
+    it is called once per task and applied to Arrow batches. Without one, an encoder
+    is learned from the titles themselves; titles without any word then get zeros.
     """
-    if encoder_factory is None:
-        return hashed_title_embeddings(spark, data_dir)
-    from tidewater.functions.encoders import batch_encoder
-
     prepared = prepare(read_table(spark, data_dir, ARTICLES))
-    encode = batch_encoder(encoder_factory, DIMENSION)
-    return prepared.select("id", encode(F.col("metadata.title")).alias("values"), "metadata",
+    if encoder_factory is None:
+        titles = prepared.select("id", "metadata", F.col("metadata.title").alias("_text"))
+        vectors = encode(titles, "id", "_text", learn_encoder(titles, "id", "_text"))
+        zeros = F.array_repeat(F.lit(0.0), DIMENSION).cast("array<float>")
+        return titles.join(vectors, "id", "left").select(
+            "id", F.coalesce("values", zeros).alias("values"), "metadata", F.lit(encoder_name or LEARNED_ENCODER_NAME).alias("encoder"))
+    encode_batch = batch_encoder(encoder_factory, DIMENSION)
+    return prepared.select("id", encode_batch(F.col("metadata.title")).alias("values"), "metadata",
                            F.lit(encoder_name or "custom").alias("encoder"))
