@@ -46,6 +46,7 @@ CASES = [
     (sessions.session_quality_gate, sessions.SESSION_QUALITY_GATE_SQL),
     (sessions.check_channel_conflicts, sessions.CHECK_CHANNEL_CONFLICTS_SQL),
     (sessions.weekly_channel_report, sessions.WEEKLY_CHANNEL_REPORT_SQL),
+    (sessions.channel_retention, sessions.CHANNEL_RETENTION_SQL),
     (sessions.session_snapshot, sessions.SESSION_SNAPSHOT_SQL),
     (sessions.sessions_as_of, sessions.SESSIONS_AS_OF_SQL),
     (sessions.detect_session_changes, sessions.DETECT_SESSION_CHANGES_SQL),

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import forecast as M
+from tidewater.operators.replay import replay, score, with_bounds
 from tidewater.plans.payloads import DAILY_TABLE, REFRESHED_DAILY_SQL, refresh_daily_table
 from tidewater.plans.weather import CURRENT_HISTORY_SQL, current_weather_history, trailing_window
+from tidewater.session import shared_folder
 from tidewater.sinks.warehouse import Warehouse
 from tidewater.sources.tables import DAILY_SCHEMA, WEATHER_PAYLOADS, read_table
 
@@ -117,6 +119,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: str = "2025-12-
     return M.backtest(pts, "location_name", "date", "temp_max", 7, LEVEL)
 
 
+def replay_past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and coverage of the forecasts that every past day would have made, by location and horizon."""
+    points = _history(spark, data_dir).where(F.col("temp_max").isNotNull())
+    shared_folder(spark)
+    made = replay(points, "location_name", "date", "temp_max", HORIZON).checkpoint()
+    return score(with_bounds(made, LEVEL), "location_name")
+
+
 # ----------------------------------------------------------------------------- DuckDB statements of the expected results
 def _points_sql(daily_sql: str) -> str:
     return f"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import history as H
@@ -240,6 +240,41 @@ FROM cur c LEFT JOIN prev p USING (sessionId)
 """
 
 
+# ----------------------------------------------------------------------------- retention
+def channel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users by first channel, first week and weeks since.
+
+    A session's time is its latest one over all loads. Users are first reduced to their first session and
+    the weeks in which they were active, so one with very many sessions is a single row from then on.
+    """
+    times = read_table(spark, data_dir, SESSION_TIMESTAMP).groupBy("sessionId").agg(F.max("ts").alias("ts")).where(F.col("ts").isNotNull())
+    channels = read_table(spark, data_dir, USER_SESSION_CHANNEL).where(F.col("userId").isNotNull())
+    channel = F.lower(F.trim("channel"))
+    week = F.to_date(F.date_trunc("week", "ts"))
+    users = channels.join(times, "sessionId").groupBy("userId").agg(
+        F.min(F.struct("ts", channel.isNull().alias("unknown"), channel.alias("channel"))).alias("first"), F.collect_set(week).alias("weeks"))
+    first_week = F.to_date(F.date_trunc("week", "first.ts"))
+    active = users.select(first_week.alias("first_week"), F.col("first.channel").alias("first_channel"), F.explode("weeks").alias("week"))
+    since = (F.date_diff("week", "first_week") / 7).cast("int").alias("weeks_since")
+    counts = active.groupBy("first_week", "first_channel", since).agg(F.count("*").alias("n_users"))
+    # all users of a cohort are active in its first week
+    cohort = Window.partitionBy("first_week", "first_channel").orderBy("weeks_since")
+    return counts.withColumn("cohort_size", F.first("n_users").over(cohort))
+
+
+CHANNEL_RETENTION_SQL = """
+WITH t AS (SELECT sessionId, max(ts) AS ts FROM session_timestamp WHERE sessionId IS NOT NULL GROUP BY 1 HAVING max(ts) IS NOT NULL),
+s AS (SELECT userId, lower(trim(channel, ' ')) AS channel, ts FROM user_session_channel JOIN t USING (sessionId) WHERE userId IS NOT NULL),
+f AS (SELECT userId, channel AS first_channel, CAST(date_trunc('week', ts) AS DATE) AS first_week FROM s
+      QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts, channel NULLS LAST) = 1),
+a AS (SELECT DISTINCT userId, CAST(date_trunc('week', ts) AS DATE) AS week FROM s),
+c AS (SELECT first_week, first_channel, count(*) AS cohort_size FROM f GROUP BY ALL)
+SELECT f.first_week, f.first_channel, CAST((week - f.first_week) // 7 AS INTEGER) AS weeks_since, count(*) AS n_users, any_value(cohort_size) AS cohort_size
+FROM a JOIN f USING (userId) JOIN c ON c.first_week = f.first_week AND c.first_channel IS NOT DISTINCT FROM f.first_channel
+GROUP BY 1, 2, 3
+"""
+
+
 # ----------------------------------------------------------------------------- the mart build
 def build_session_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                        run_ts: dt.datetime | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from tidewater.functions.text import composite_key, date_offset
 from tidewater.operators import history as H
 from tidewater.operators import quality as Q
 from tidewater.operators.current import CurrentState, resolve_current
+from tidewater.operators.season import anomalies
 from tidewater.operators.windows import day_gaps, weather_metrics_of
 from tidewater.sinks.warehouse import Warehouse
 from tidewater.sources.tables import DAILY_COLUMNS, SESSION_TIMESTAMP, WEATHER_HISTORY, read_table
@@ -78,6 +79,12 @@ FROM cur
 """
 
 
+def seasonal_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mean temperature lies from its location's own yearly curve and trend."""
+    points = current_weather_history(spark, data_dir).where(F.col("temp_mean").isNotNull())
+    return anomalies(points, "location_name", "date", "temp_mean")
+
+
 def metrics_tests(metrics: DataFrame) -> DataFrame:
     """The metrics table's five data tests as one report."""
     return Q.stack([
