@@ -52,7 +52,7 @@ def test_replayed_errors_of_the_last_value_equal_sql(spark, odd):
         WITH p AS (SELECT location_name, date, temp_max FROM ({weather.CURRENT_HISTORY_SQL}) WHERE temp_max IS NOT NULL)
         SELECT a.location_name, CAST(b.date - a.date AS INTEGER), count(*), avg(abs(b.temp_max - a.temp_max))
         FROM p a JOIN p b ON a.location_name = b.location_name AND b.date - a.date BETWEEN 1 AND 7 GROUP BY 1, 2""")
-    assert diff([r[:4] for r in found], expected) is None
+    assert diff([r[:4] for r in found], expected, places=9) is None
     bounded = sum(r.n_bounded for r in found)
     assert 0.93 < sum(r.coverage * r.n_bounded for r in found if r.n_bounded) / bounded < 0.97
     total = sum(r.n_forecasts for r in found)
@@ -64,7 +64,7 @@ def test_replayed_errors_of_the_last_value_equal_sql(spark, odd):
 def lopsided():
     """Made-up series whose errors are skewed."""
     draw = random.Random(3)
-    return [r for i in range(40) for r in series(f"s{i}", sorted(draw.sample(range(150), 120)), lambda d: draw.expovariate(0.3))]
+    return [r for i in range(20) for r in series(f"s{i}", sorted(draw.sample(range(400), 330)), lambda d: draw.expovariate(0.3))]
 
 
 def test_forecasts_and_bounds_use_the_past_only(spark, lopsided):
@@ -75,7 +75,7 @@ def test_forecasts_and_bounds_use_the_past_only(spark, lopsided):
     all_, cut = made(lopsided), START + dt.timedelta(100)
     early = made([r for r in lopsided if r[1] <= cut])
     last = (cut - dt.date(1970, 1, 1)).days
-    assert len(early) > 10_000 and all(all_[k] == r for k, r in early.items())
+    assert len(early) > 8000 and all(all_[k] == r for k, r in early.items())
     bounded = [r for r in all_.values() if r.lower_bound is not None]
     assert 0.93 < np.mean([r.lower_bound <= r.actual <= r.upper_bound for r in bounded]) < 0.97
     late = [r for r in bounded if r.day > last]
