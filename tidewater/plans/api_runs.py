@@ -6,6 +6,7 @@ deployment that calls the API itself fills that table with ``tidewater.sources.f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -20,21 +21,20 @@ from tidewater.sources.locations import expand, request_plan
 from tidewater.sources.payloads import REQUIRED_ARRAYS
 from tidewater.sources.tables import API_ANSWERS, LOCATIONS, read_table
 
-# Numbers stay text, so that extracts hold them as they were sent.
-BODY_SCHEMA = f"daily struct<{', '.join(f'{name}: array<string>' for name in REQUIRED_ARRAYS)}>, malformed string"
 
 
-def answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+def answered(requests: DataFrame, answers: DataFrame, arrays: Sequence[str] = REQUIRED_ARRAYS) -> DataFrame:
     """Requests with ``status``, ``body``, the parsed ``daily`` arrays and ``problem``, NULL if usable.
 
     problem: 'no_answer'; 'http_error' from status 400 on; 'bad_json'; 'bad_arrays' unless all daily
-    arrays are there and equally long.
+    ``arrays`` are there and equally long. Numbers stay text, so that extracts hold them as they were sent.
     """
+    schema = f"daily struct<{', '.join(f'{name}: array<string>' for name in arrays)}>, malformed string"
     key = ["location_name", "start_date", "end_date"]
     got = requests.join(answers.select(*key, "status", "body"), key, "left")
-    parsed = got.withColumn("_parsed", F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "malformed"}))
+    parsed = got.withColumn("_parsed", F.from_json("body", schema, {"columnNameOfCorruptRecord": "malformed"}))
     daily = F.col("_parsed.daily")
-    even = reduce(and_, (daily[name].isNotNull() & (F.size(daily[name]) == F.size(daily["time"])) for name in REQUIRED_ARRAYS))
+    even = reduce(and_, (daily[name].isNotNull() & (F.size(daily[name]) == F.size(daily["time"])) for name in arrays))
     problem = (F.when(F.col("status").isNull(), "no_answer").when(F.col("status") >= 400, "http_error")
                .when(F.col("_parsed").isNull() | F.col("_parsed.malformed").isNotNull(), "bad_json")
                .when(~F.coalesce(even, F.lit(False)), "bad_arrays"))

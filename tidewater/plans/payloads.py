@@ -262,6 +262,14 @@ FROM ({REFRESHED_DAILY_SQL})
 """
 
 
+def snapshot_daily(wh: Warehouse, daily: DataFrame, run_ts: dt.datetime) -> None:
+    """Merge a run's daily table into its stored type-2 history on temp_mean and weather_code."""
+    snapshot = "weather_status_snapshot"
+    source = daily.select(*DAILY_COLUMNS).withColumn("snapshot_key", composite_key(F.col("location_name"), F.col("date")))
+    stored = wh.read(snapshot) if wh.exists(snapshot) else None
+    wh.replace(snapshot, H.merge_check_run(stored, source, KEY, SNAPSHOT_CHECK_COLUMNS, run_ts), skip_empty=False)
+
+
 def nightly_weather_run(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                         run_ts: dt.datetime | None = None) -> DataFrame:
     """The nightly job: refresh the daily table, then build, test and snapshot metrics.
@@ -281,12 +289,7 @@ def nightly_weather_run(spark: SparkSession, data_dir: str, warehouse: Warehouse
     metrics = wh.read("avg_weather_metrics")
     wh.replace("metrics_tests", metrics_tests(metrics), skip_empty=False)
     if all(r["passed"] for r in wh.read("metrics_tests").collect()):
-        snapshot = "weather_status_snapshot"
-        source = daily.select(*DAILY_COLUMNS).withColumn(
-            "snapshot_key", composite_key(F.col("location_name"), F.col("date")))
-        stored = wh.read(snapshot) if wh.exists(snapshot) else None
-        wh.replace(snapshot, H.merge_check_run(stored, source, KEY, SNAPSHOT_CHECK_COLUMNS, run_ts),
-                   skip_empty=False)
+        snapshot_daily(wh, daily, run_ts)
     return metrics
 
 
