@@ -24,21 +24,25 @@ from tidewater.sources.tables import API_ANSWERS, LOCATIONS, read_table
 
 
 def answered(requests: DataFrame, answers: DataFrame, arrays: Sequence[str] = REQUIRED_ARRAYS) -> DataFrame:
-    """Requests with ``status``, ``body``, the parsed ``daily`` arrays and ``problem``, NULL if usable.
+    """Requests with what the answers table holds for them; see ``checked_answers``."""
+    key = ["location_name", "start_date", "end_date"]
+    return checked_answers(requests.join(answers.select(*key, "status", "body"), key, "left"), arrays)
+
+
+def checked_answers(answers: DataFrame, arrays: Sequence[str] = REQUIRED_ARRAYS) -> DataFrame:
+    """Add to answers (``status``, ``body``) the parsed ``daily`` arrays and ``problem``, NULL if usable.
 
     problem: 'no_answer'; 'http_error' from status 400 on; 'bad_json'; 'bad_arrays' unless all daily
     ``arrays`` are there and equally long. Numbers stay text, so that extracts hold them as they were sent.
     """
     schema = f"daily struct<{', '.join(f'{name}: array<string>' for name in arrays)}>, malformed string"
-    key = ["location_name", "start_date", "end_date"]
-    got = requests.join(answers.select(*key, "status", "body"), key, "left")
-    parsed = got.withColumn("_parsed", F.from_json("body", schema, {"columnNameOfCorruptRecord": "malformed"}))
+    parsed = answers.withColumn("_parsed", F.from_json("body", schema, {"columnNameOfCorruptRecord": "malformed"}))
     daily = F.col("_parsed.daily")
     even = reduce(and_, (daily[name].isNotNull() & (F.size(daily[name]) == F.size(daily["time"])) for name in arrays))
     problem = (F.when(F.col("status").isNull(), "no_answer").when(F.col("status") >= 400, "http_error")
                .when(F.col("_parsed").isNull() | F.col("_parsed.malformed").isNotNull(), "bad_json")
                .when(~F.coalesce(even, F.lit(False)), "bad_arrays"))
-    return parsed.select(*requests.columns, "status", "body", daily.alias("daily"), problem.alias("problem"))
+    return parsed.select(*answers.columns, daily.alias("daily"), problem.alias("problem"))
 
 
 def fetch_weather_api(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31",
@@ -66,6 +70,15 @@ def extract_text(city: Column, daily: Column) -> Column:
     return F.concat(F.lit(",".join(EXTRACT_COLUMNS) + "\n"), F.array_join(F.transform(daily["time"], line), "\n"), F.lit("\n"))
 
 
+def api_extracts(runs: DataFrame) -> DataFrame:
+    """One extract for each checked answer to the request of a location and day; ``content`` is NULL if it has a problem."""
+    name = extract_file_name(F.col("location_name"), F.col("start_date"))
+    return runs.select(
+        F.col("location_name").alias("city"), F.col("start_date").alias("run_date"), F.localtimestamp().alias("landed_at"), "status", "problem",
+        F.concat_ws("/", F.lit("backfill"), "location_name", name).alias("file_path"),
+        F.when(F.col("problem").isNull(), extract_text(F.col("location_name"), F.col("daily"))).alias("content"))
+
+
 def backfill_daily_extracts(spark: SparkSession, data_dir: str, start: str = "2025-12-24", end: str = "2025-12-31",
                             warehouse: Warehouse | None = None) -> DataFrame:
     """Request, land and load the extract of every location for each day from ``start`` to before ``end``.
@@ -77,11 +90,7 @@ def backfill_daily_extracts(spark: SparkSession, data_dir: str, start: str = "20
     days = F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))
     runs = expand(read_table(spark, data_dir, LOCATIONS)).select("location_name", F.explode(days).alias("start_date"))
     runs = answered(runs.withColumn("end_date", F.date_add("start_date", 1)), read_table(spark, data_dir, API_ANSWERS))
-    name = extract_file_name(F.col("location_name"), F.col("start_date"))
-    landed = wh.read_staged(wh.stage("landed_runs", runs.select(
-        F.col("location_name").alias("city"), F.col("start_date").alias("run_date"), F.localtimestamp().alias("landed_at"), "status", "problem",
-        F.concat_ws("/", F.lit("backfill"), "location_name", name).alias("file_path"),
-        F.when(F.col("problem").isNull(), extract_text(F.col("location_name"), F.col("daily"))).alias("content"))))
+    landed = wh.read_staged(wh.stage("landed_runs", api_extracts(runs)))
     wh.replace("failed_runs", landed.where("problem IS NOT NULL").select("city", "run_date", "status", "problem"), skip_empty=False)
     load_extract_batch(wh, landed.where("problem IS NULL").drop("status", "problem"))
     return wh.read(INCREMENTAL_TABLE).select(*ROW_COLUMNS)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.current import latest_by
 from tidewater.plans import extracts as XP
+from tidewater.plans.api_runs import api_extracts, checked_answers
 from tidewater.plans.articles import DEFAULT_ENCODER, prepare, rejected_vectors, usable_vectors
 from tidewater.plans.sessions import clean_channels, clean_times
 from tidewater.sinks.warehouse import Warehouse
@@ -120,6 +121,22 @@ def stream_daily_extracts(spark: SparkSession, data_dir: str, warehouse: Warehou
     return wh.read(XP.INCREMENTAL_TABLE).select(*XP.ROW_COLUMNS)
 
 
+def apply_api_days(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Load the answers for some days as those days' extracts; runs without a usable answer go to ``failed_runs``."""
+    landed = wh.read_staged(wh.stage("landed_runs", api_extracts(checked_answers(batch))))
+    wh.keep_batch("failed_runs", landed.where("problem IS NOT NULL").select("city", "run_date", "status", "problem"), batch_id)
+    XP.load_extract_batch(wh, landed.where("problem IS NULL").drop("status", "problem"), batch_id=batch_id)
+
+
+def load_api_days(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """Load a stream of days from the weather API (``sources.weather_api``) into the incremental table.
+
+    The stream's progress is kept with the warehouse: after a stop, it goes on with the first unfinished day.
+    """
+    run_until_caught_up(days, lambda df, n: apply_api_days(wh, df, n), f"{wh.root}/_checkpoints/api_days")
+    return wh.read(XP.INCREMENTAL_TABLE).select(*XP.ROW_COLUMNS)
+
+
 # ----------------------------------------------------------------------------- sessions
 def stream_session_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain the session summary from session times arriving as a stream.
