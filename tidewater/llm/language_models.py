@@ -23,7 +23,7 @@ from tidewater.llm.texts import measure_texts
 
 ORDER = 3
 TRAINING_TEXTS = 400  # for each language, about
-RARE = 1  # byte sequences found so often or less in training are left out of the longest contexts
+RARE = 1  # byte sequences found so often or less in training are left out, but for languages with few texts
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,8 +136,8 @@ class _HashedSlots:
 def train_models(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextModels | None:
     """Count byte contexts of about ``texts_per_language`` texts of each value of ``lang``, chosen by a hash of ``id``.
 
-    The counts are summed on the cluster; only distinct byte sequences come to the driver. None
-    without any labelled text.
+    The counts are summed on the cluster; only distinct byte sequences come to the driver. Languages whose
+    texts are all empty are left out. None if no text is left to learn from.
     """
     rows = {r.lang: r["count"] for r in labelled.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang").count().collect()}
     if not rows:
@@ -145,7 +145,9 @@ def train_models(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS)
     part = F.element_at(F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, texts_per_language / n))), F.col("lang"))
     chosen = labelled.where("lang IS NOT NULL AND text IS NOT NULL").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part * 1_000_000)
     counts = chosen.select("lang", F.lower("text").alias("text")).mapInArrow(_count, "lang string, gram long, n long")
-    return ContextModels([tuple(r) for r in counts.groupBy("lang", "gram").agg(F.sum("n")).where(f"sum(n) > {RARE}").collect()])
+    few = [lang for lang, n in rows.items() if n < texts_per_language]
+    kept = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where((F.col("n") > RARE) | F.col("lang").isin(few)).collect()
+    return ContextModels([tuple(r) for r in kept]) if kept else None
 
 
 def predict_languages(docs: DataFrame, models: ContextModels | None, columns: list[str], text: str = "text") -> DataFrame:

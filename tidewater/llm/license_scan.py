@@ -4,7 +4,8 @@ Every rolling k-gram of a text's words is joined by hash to the places it has in
 Hits of one notice share a diagonal (place in the text minus place in the template). A missing or
 added word moves the rest of the notice to a neighbouring diagonal, so close diagonals are merged
 before a span is verified: it must hold most of the template's k-grams and be no longer than the
-template allows. All of it runs as DataFrame expressions.
+template allows. Licences share much of their wording, so of overlapping notices only the one that
+is most complete counts. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -31,11 +32,19 @@ TEMPLATES = [
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("agpl", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -92,11 +101,20 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id: str = "doc_id", tex
         .groupBy(*notice, "span")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"), F.min("first").alias("first_word"), (F.max("last") + K - 1).alias("last_word"))
     )
-    return (
-        merged.withColumn("coverage", F.col("held") / F.col("grams"))
-        .where((F.col("coverage") >= COVERAGE) & (F.col("last_word") - F.col("first_word") < F.col("length") + 2 * DRIFT))
-        .select("id", "print", "label", "first_word", "last_word", "coverage")
-    )
+    verified = merged.withColumn("coverage", F.col("held") / F.col("grams")).where(
+        (F.col("coverage") >= COVERAGE) & (F.col("last_word") - F.col("first_word") < F.col("length") + 2 * DRIFT))
+    return _best_of_overlapping(verified.select("id", "print", "label", "first_word", "last_word", "coverage", "held"))
+
+
+def _best_of_overlapping(notices: DataFrame) -> DataFrame:
+    """Notices that no overlapping one beats in coverage, or in k-grams held at equal coverage."""
+    in_text = Window.partitionBy("id", "print").orderBy("first_word", "last_word")
+    reached = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    chains = notices.withColumn("apart", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")).withColumn("chain", F.sum("apart").over(in_text))
+    beaten = """exists(all, o -> o.first_word <= n.last_word AND o.last_word >= n.first_word
+                AND struct(o.coverage, o.held) > struct(n.coverage, n.held))"""
+    listed = chains.groupBy("id", "print", "chain").agg(F.collect_list(F.struct("label", "first_word", "last_word", "coverage", "held")).alias("all"))
+    return listed.select("id", "print", F.expr(f"inline(filter(all, n -> NOT {beaten}))")).drop("held")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
