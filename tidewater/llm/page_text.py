@@ -41,16 +41,19 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 
 class Node:
-    __slots__ = ("label", "tag", "skip", "children", "blocks", "asides", "texts", "size", "digest")
+    __slots__ = ("label", "tag", "skip", "children", "blocks", "asides", "plain", "texts", "size", "digest")
 
     def __init__(self, tag: str, marks: str, inside: bool, skip: bool, asides: tuple = (), depth: int = 0):
         self.tag, self.label = tag, f"{tag}.{marks}" if marks else tag
         self.skip = skip or tag in _NEVER or tag == "header" and not inside
         # depths of the elements around that are named like asides; the wrapper tells which of them hold the content
         named = tag not in ("html", "body", "article", "main") and bool(marks and _ASIDE.search(marks.lower()))
+        if tag == "section" and inside:  # a part of an article may be about "social history"
+            named = named and all(_ASIDE.search(word) for word in marks.lower().split())
         self.asides = (*asides, depth) if named else asides
         self.children: list[Node] = []
-        self.blocks: list[list[str]] = []  # the pieces of each own block of text, with its place among all blocks
+        self.blocks: list[list[str]] = []  # the pieces of each own block of text
+        self.plain: Counter = Counter()  # open tags that only mark up its text
 
 
 class _Builder(HTMLParser):
@@ -60,6 +63,8 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", False, False)
         self.open, self.order, self.block = [self.root], [], None
+        # a block broken off by an inline element that is named like an aside, and the number of blocks before that element
+        self.broken: tuple[list[str], int] | None = None
         self.size = 1
 
     def _push(self, tag: str, marks: str) -> None:
@@ -70,6 +75,7 @@ class _Builder(HTMLParser):
         self.open[-1].children.append(node)
         self.size += 1
         self.open.append(node)
+        self.broken = (self.block, len(self.order)) if tag in _INLINE and self.block else None
         self.block = None
 
     def handle_starttag(self, tag, attrs):
@@ -81,18 +87,33 @@ class _Builder(HTMLParser):
             self.block = None if tag == "hr" else self.block
         elif tag not in _INLINE or _ASIDE.search(marks.lower()):
             closes = _CLOSES.get(tag, set())
-            while len(self.open) > 1 and (self.open[-1].tag == "p" or self.open[-1].tag in closes):
+            while len(self.open) > 1 and tag not in _INLINE and (self.open[-1].tag == "p" or self.open[-1].tag in closes):
                 self.open.pop()
             self._push(tag, marks)
+        else:
+            self.open[-1].plain[tag] += 1
 
     def handle_endtag(self, tag):
-        if any(x.tag == tag for x in self.open[1:]):
+        if self.open[-1].plain[tag]:
+            self.open[-1].plain[tag] -= 1
+        elif any(x.tag == tag for x in self.open[1:]):
             while self.open.pop().tag != tag:
                 pass
             self.block = None
+            self.broken = self.broken if tag in _INLINE else None
 
     def handle_data(self, data):
         top = self.open[-1]
+        if self.broken and self.broken[0] in top.blocks[-1:]:
+            # the sentence goes on, so the element was part of it
+            block, first = self.broken
+            if not data.strip():
+                block.append(data)
+                return
+            for _, _, inner in self.order[first:]:
+                block += inner
+                inner.clear()
+            self.block, self.broken = block, None
         if self.block is None:
             if not data.strip():
                 return
@@ -288,7 +309,16 @@ def extract(html: str, wrapper: dict | None) -> str:
         wrapper = learn_wrapper([html])
         main, content = tuple(wrapper["main"]), set(map(tuple, wrapper["content"]))
     fixed = {(tuple(p), t) for p, t in wrapper["fixed"]}
-    return "\n".join(t for node, path, t in blocks if not _left_out(node, path, content) and path[: len(main)] == main and (path, t) not in fixed)
+    held = [(path, t) for node, path, t in blocks if not _left_out(node, path, content) and path[: len(main)] == main]
+    own = [i for i, block in enumerate(held) if block not in fixed]
+    # text that all pages hold amid an article, such as the heading "Method", belongs to it
+    amid = range(own[0], own[-1]) if own else range(0)
+    return "\n".join(t for i, (path, t) in enumerate(held) if (path, t) not in fixed or i in amid and _article(path) and _article(path) == _article(held[own[0]][0]))
+
+
+def _article(path: tuple) -> tuple:
+    """The labels down to the innermost article or main element; empty without one."""
+    return path[: max((n for n, label in enumerate(path, 1) if label.split(".")[0] in ("article", "main")), default=0)]
 
 
 def _learn(table: pa.Table) -> pa.Table:
