@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import quality as Q
-from tidewater.plans import articles, forecasting, payloads, sessions
+from tidewater.plans import articles, forecasting, payloads, sessions, weather
 from tidewater.sinks.warehouse import AuditFailed, SchemaDrift, Warehouse
 
 SCHEMA = "k string, v double"
@@ -150,3 +150,16 @@ def test_session_mart_keeps_history_when_its_tests_pass(spark, warehouse, tmp_pa
         sessions.build_session_mart(spark, folder, warehouse)
     history = warehouse.read("snapshot_session_summary").select("sessionId", F.day("valid_from"), F.day("valid_to"))
     assert sorted(_rows(history), key=str) == sorted([("a", 1, 2), ("a", 2, None), ("b", 1, None), ("c", 1, None)], key=str)
+
+
+def test_deleting_days_leaves_other_months_files_alone(spark, odd, warehouse):
+    def files():
+        stored = weather.delete_history_days(spark, odd, warehouse=warehouse, start=start, end=end)
+        table = warehouse.read("weather_history").select("month", F.input_file_name().alias("file")).distinct()
+        return stored.count(), {(r.month, r.file) for r in table.collect()}
+
+    start = end = "2025-11-03"
+    all_rows, before = files()
+    end = "2025-11-05"
+    left, after = files()
+    assert left < all_rows and {m for m, _ in before ^ after} == {"2025-11"}

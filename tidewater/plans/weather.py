@@ -197,16 +197,20 @@ def delete_history_days(spark: SparkSession, data_dir: str, start: str = "2025-1
                         end: str = "2025-11-08", warehouse: Warehouse | None = None) -> DataFrame:
     """Load the weather table, then delete a half-open range of days from it.
 
-    The delete rewrites the table into a new folder and publishes it only after
-    the write succeeded, so a failure keeps the old rows. Rows with a NULL date
-    are kept. Returns the stored table after the delete.
+    The table is stored by month. Only months that lose rows are written again, to a new folder, and are
+    published after that, so a failure keeps the old rows. Rows with a NULL date are kept. Returns the
+    stored table after the delete.
     """
     wh = warehouse or Warehouse.fresh(spark, "delete_history_days")
     raw = read_table(spark, data_dir, WEATHER_HISTORY).select(*HISTORY_COLUMNS)
-    if not wh.exists(WEATHER_HISTORY):
-        wh.replace(WEATHER_HISTORY, raw, skip_empty=False)
-    wh.delete_where(WEATHER_HISTORY, in_range(start, end))
-    return wh.read(WEATHER_HISTORY)
+    by_month = raw.withColumn("month", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
+    if wh.ensure(WEATHER_HISTORY, by_month.schema, partition_by=["month"]):
+        wh.replace_partitions(WEATHER_HISTORY, by_month, "month")
+    stored = wh.read(WEATHER_HISTORY)
+    lost = F.coalesce(in_range(start, end), F.lit(False))
+    touched = stored.where(lost).select("month").distinct()
+    wh.replace_partitions(WEATHER_HISTORY, stored.join(touched, "month", "left_semi").where(~lost), "month", scope=touched)
+    return wh.read(WEATHER_HISTORY).select(*HISTORY_COLUMNS)
 
 
 DELETE_HISTORY_DAYS_SQL = """
@@ -302,9 +306,14 @@ def weather_history_versions(history: DataFrame) -> DataFrame:
     )
 
 
-def weather_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of each location-day over all load runs of weather_history."""
-    return weather_history_versions(read_table(spark, data_dir, WEATHER_HISTORY))
+def weather_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Type-2 history of each location-day over all load runs of weather_history.
+
+    The history is published only after all of it was written; a run that fails keeps the old one.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "weather_snapshot")
+    wh.replace("weather_status_snapshot", weather_history_versions(read_table(spark, data_dir, WEATHER_HISTORY)), skip_empty=False)
+    return wh.read("weather_status_snapshot")
 
 
 WEATHER_RUN_SOURCES_SQL = """
@@ -335,7 +344,7 @@ FROM acc
 
 def weather_as_of(spark: SparkSession, data_dir: str, t: str = "2025-11-15 00:00:00") -> DataFrame:
     """The weather type-2 history as it stood at moment ``t``."""
-    versions = weather_snapshot(spark, data_dir)
+    versions = weather_history_versions(read_table(spark, data_dir, WEATHER_HISTORY))
     return H.as_of(versions, t).select(*DAILY_COLUMNS, "valid_from")
 
 
