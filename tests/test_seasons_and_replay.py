@@ -88,3 +88,10 @@ def test_forecasts_and_bounds_use_the_past_only(spark, lopsided):
 def test_an_exact_line_is_continued(spark):
     frame = replay.replay(spark.createDataFrame(series("line", range(150), lambda d: 3 + 0.5 * d), "name string, date date, y double"), "name", "date", "y")
     assert all(abs(r.forecast - r.actual) < 1e-6 for r in frame.collect() if r.day > 2 + (START - dt.date(1970, 1, 1)).days)
+
+
+def test_sql_users_get_the_stored_forecasts(spark, odd, warehouse):
+    forecasting.fit_forecast_models(spark, odd, warehouse=warehouse)
+    forecasting.offer_forecasts_in_sql(warehouse)
+    assert diff(spark.sql("SELECT * FROM forecast(7)").collect(), forecasting.predict_forecast(spark, odd).collect()) is None
+    assert spark.sql("SELECT * FROM forecast(2) WHERE upper_bound > forecast").count() > 0

@@ -17,6 +17,7 @@ from tidewater.plans.payloads import DAILY_TABLE, REFRESHED_DAILY_SQL, refresh_d
 from tidewater.plans.weather import CURRENT_HISTORY_SQL, current_weather_history, trailing_window
 from tidewater.session import shared_folder
 from tidewater.sinks.warehouse import Warehouse
+from tidewater.sources.locations import TRAILING_DAYS
 from tidewater.sources.tables import DAILY_SCHEMA, WEATHER_PAYLOADS, read_table
 
 HORIZON = 7
@@ -119,6 +120,31 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: str = "2025-12-
     return M.backtest(pts, "location_name", "date", "temp_max", 7, LEVEL)
 
 
+def offer_forecasts_in_sql(wh: Warehouse, level: float = LEVEL) -> None:
+    """Let SQL users of this session forecast: ``SELECT * FROM forecast(7)`` gives what ``forecasts`` gives for the stored model.
+
+    The function reads the model when it is called, so a new model needs no new function.
+    """
+    model = wh.name(MODEL_TABLE)
+    quantiles = M.t_quantile(1 - (1 - level) / 2, F.col("dof"))
+    # one value for each number of points that a trailing window can have
+    table = wh.spark.range(1, TRAILING_DAYS + 2).select(F.col("id").alias("dof")).select("dof", quantiles.alias("quantile"))
+    wh.replace("forecast_quantiles", table)
+    wh.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION forecast(days INT)
+        RETURNS TABLE(location_name STRING, date DATE, forecast DOUBLE, lower_bound DOUBLE, upper_bound DOUBLE)
+        RETURN
+          WITH lines AS (
+            SELECT m.*, quantile, IF(sxx > 0, sxy / sxx, 0D) AS slope FROM {model} m LEFT JOIN {wh.name('forecast_quantiles')} ON dof = n_obs - 2),
+          spread AS (
+            SELECT *, IF(syy - slope * sxy <= {M.EXACT_FIT_TOLERANCE}D * syy, 0D, sqrt((syy - slope * sxy) / (n_obs - 2))) AS sd FROM lines),
+          ahead AS (SELECT *, explode(sequence(1, forecast.days)) AS h FROM spread),
+          points AS (
+            SELECT location_name, date_add(last_date, h) AS date, IF(n_obs < 3, last_value, mean_y + slope * (last_x + h - mean_x)) AS value,
+                   IF(n_obs < 3, NULL, quantile * sd * sqrt(1 + 1 / n_obs + IF(sxx > 0, pow(last_x + h - mean_x, 2) / sxx, 0D))) AS half FROM ahead)
+          SELECT location_name, date, value, value - half, value + half FROM points""")
+
+
 def replay_past_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and coverage of the forecasts that every past day would have made, by location and horizon."""
     points = _history(spark, data_dir).where(F.col("temp_max").isNotNull())
