@@ -163,3 +163,14 @@ def test_deleting_days_leaves_other_months_files_alone(spark, odd, warehouse):
     end = "2025-11-05"
     left, after = files()
     assert left < all_rows and {m for m, _ in before ^ after} == {"2025-11"}
+
+
+@pytest.mark.parametrize("gate,table", [(sessions.session_quality_gate, "session_summary_tests"), (weather.metrics_quality_gate, "metrics_tests")])
+def test_gates_report_alone_and_raise_with_a_warehouse(spark, odd, warehouse, gate, table):
+    report = _rows(gate(spark, odd))
+    if all(r[-1] for r in report):
+        assert _rows(gate(spark, odd, warehouse)) == report
+    else:
+        with pytest.raises(Q.QualityGateFailed):
+            gate(spark, odd, warehouse)
+    assert _rows(warehouse.read(table)) == report
