@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,22 @@ def test_shards_hold_every_row_once(docs):
     assert shuffled_shards.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_row_are_scattered(spark, tmp_path):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    placed = shuffled_shards.shuffle_into_shards(rows.union(rows).union(rows), shards=6, bucket_bytes=1000).select("row.*", "shard", "slot").cache()
+    at = F.col("shard") * 1000 + F.col("slot")
+    apart = placed.groupBy("doc_id").agg((F.max(at) - F.min(at)).alias("d")).agg(F.avg("d")).first()[0]
+    assert apart == pytest.approx(3000, rel=0.05)  # half of the table, as for three places drawn at random
+
+    same = shuffled_shards.shuffle_into_shards(rows.select(F.lit(1).alias("doc_id"), "text"), bucket_bytes=1000)
+    assert same.select("shard", "slot").distinct().count() == 2000
+
+    shuffled_shards.write_shards(placed, f"{tmp_path}/shards")
+    for shard in range(6):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        assert [s for f in files for s in pq.read_table(f, partitioning=None).column("slot").to_pylist()] == list(range(1000))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     langs = {"xx": "katu miro sena polu".split(), "yy": "strng wrld thrgh blck".split()}
     rows = [(i, prose(i, 40, words), lang) for lang, words in langs.items() for i in range(60)]

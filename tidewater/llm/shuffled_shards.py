@@ -1,11 +1,12 @@
 """Shuffle a table that fits no memory into shards, in two passes.
 
 The first pass scatters rows over buckets that fit the memory of a task, by a seeded hash. The
-second shuffles each bucket with Fisher and Yates' method. One bucket after the other gives a
-random order of the whole table, which is cut into shards whose row counts differ by one at most.
+second shuffles each bucket with Fisher and Yates' method and writes it. One bucket after the other
+gives a random order of the whole table, which is cut into shards whose row counts differ by one at most.
 
-Hashes and draws depend on the seed and on the rows alone, so a task that runs again after an
-executor is lost makes the same bucket in the same order.
+Copies of a row are scattered like different rows: the hash covers a row's content and its place
+among the sorted rows of its task. Both follow from the rows that a task reads, in whatever order
+they arrive, so a task that runs again after an executor is lost deals them to the same buckets.
 """
 
 from __future__ import annotations
@@ -13,47 +14,47 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import new_run_folder
+
 BUCKET_BYTES = 16_000_000
 
 
 def _shuffler(seed: int):
     def shuffle(table: pa.Table) -> pa.Table:
-        """Rows in random order, numbered from the bucket's first place on."""
-        table = table.sort_by([("at", "ascending"), ("crc", "ascending")])  # rows arrive in any order
+        """Rows in random order, numbered from 0."""
+        table = table.sort_by("at")  # rows arrive in any order
         draw = random.Random(f"{seed} {table.column('bucket')[0]}")
         order = list(range(len(table)))
         for i in range(len(order) - 1, 0, -1):
             j = draw.randrange(i + 1)
             order[i], order[j] = order[j], order[i]
-        place = pa.array(range(len(order)), pa.int64())
-        first = table.column("place")[0]
         table = table.take(pa.array(order, pa.int64()))
-        return table.set_column(table.schema.get_field_index("place"), "place", pc.add(place, first))
+        return table.set_column(table.schema.get_field_index("at"), "at", pa.array(range(len(order)), pa.int64()))
     return shuffle
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int = 8, id: str = "doc_id", text: str = "text", seed: int = 0,
-                        bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, shards: int = 8, text: str = "text", seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``row`` (a struct of all columns), ``size``, ``shard`` from 0 and ``slot``, gapless from 0 in each shard.
 
     ``size`` is the UTF-8 length of the text plus 1; a null text is empty. Null and repeated ids and
-    repeated rows are shuffled like any others. An empty table gives an empty table.
+    repeated rows are shuffled like any others. An empty table gives an empty table. The order is the
+    same whenever a table is read in the same splits.
     """
+    folder = new_run_folder(docs.sparkSession, "buckets")
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
-    total, rows = docs.agg(F.sum(size), F.count("*")).first()
-    buckets = (total or 0) // bucket_bytes + 1
-    keyed = docs.select(F.struct("*").alias("row"), size.alias("size"), F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0)).alias("crc"),
-                        F.xxhash64(F.lit(seed), F.col(id)).alias("at"))
-    # rows of one id are told apart by their text
-    keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("at", "crc"), F.lit(buckets)))
-    counts = keyed.groupBy("bucket").count()
-    first = counts.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("place"))
-    dealt = keyed.join(first, "bucket")
-    return _cut(dealt.groupBy("bucket").applyInArrow(_shuffler(seed), dealt.schema), shards, rows)
+    buckets = (docs.agg(F.sum(size)).first()[0] or 0) // bucket_bytes + 1
+    hashed = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    keyed = docs.select(F.struct("*").alias("row"), size.alias("size"), F.xxhash64(F.lit(seed), *hashed).alias("at")).sortWithinPartitions("at")
+    keyed = keyed.withColumn("at", F.xxhash64("at", F.monotonically_increasing_id()))
+    keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("at"), F.lit(buckets)))
+    keyed.groupBy("bucket").applyInArrow(_shuffler(seed), keyed.schema).write.parquet(folder)
+    dealt = docs.sparkSession.read.parquet(folder)
+    counts = dealt.groupBy("bucket").count()
+    first = counts.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("first"))
+    return _cut(dealt.join(first, "bucket").withColumn("place", F.col("first") + F.col("at")), shards, dealt.count())
 
 
 def _cut(placed: DataFrame, shards: int, rows: int) -> DataFrame:
@@ -66,10 +67,9 @@ def _cut(placed: DataFrame, shards: int, rows: int) -> DataFrame:
     return placed.select("row", "size", shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard, rows in slot order within and across files."""
-    parts = shuffled.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    parts.select("row.*", F.col("shard").alias("_shard")).write.partitionBy("_shard").parquet(path)
+def write_shards(table: DataFrame, path: str) -> None:
+    """Write a table with ``shard`` and ``slot`` as one folder of Parquet files per shard, in slot order within and across files."""
+    table.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
