@@ -3,7 +3,10 @@
 Each stage is a function of (spark, docs, data_dir): it gets what the stage before it kept, as
 a table with the columns of ``documents``, and returns what it keeps. ``run`` writes each
 result to the shared folder and reads it back, so a lost executor never costs more than the
-stage at work.
+stage at work. The last result has one folder for each shard, its rows in training order.
+
+Null texts and texts without words fail the quality rules. Rows that repeat an id or a text leave
+one document. Further columns are carried along, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,8 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Shuffle the documents into shards: all columns, with shard and slot."""
-    return shuffled_shards.shuffle_into_shards(docs).select("row.*", "shard", "slot")
+    """Shuffle the documents into shards: all columns, with shard and slot, which replace columns of these names."""
+    kept = [f"row.`{c}`" for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return shuffled_shards.shuffle_into_shards(docs).select(*kept, "shard", "slot")
 
 
 STAGES = [
@@ -58,6 +62,10 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "corpus")
     docs = _table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        made = stage(spark, docs, data_dir)
+        if stage is shard:
+            shuffled_shards.write_shards(made, f"{folder}/{name}")
+        else:
+            made.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(made.schema).parquet(f"{folder}/{name}")
+    return docs.select(made.columns)
