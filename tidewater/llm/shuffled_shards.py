@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.session import new_run_folder
 
 BUCKET_BYTES = 16_000_000
+BROADCAST_BUCKETS = 1_000_000  # 16 MB of first places; beyond that they are joined by a shuffle
 
 
 def _shuffler(seed: int):
@@ -54,6 +55,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, text: str = "text", se
     dealt = docs.sparkSession.read.parquet(folder)
     counts = dealt.groupBy("bucket").count()
     first = counts.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("first"))
+    first = F.broadcast(first) if buckets <= BROADCAST_BUCKETS else first
     return _cut(dealt.join(first, "bucket").withColumn("place", F.col("first") + F.col("at")), shards, dealt.count())
 
 
