@@ -169,13 +169,18 @@ def test_surrogates_keep_kind_and_identity(spark):
     out = {r.row.doc_id: r.text for r in personal_data.replace_personal_data(docs, ["doc_id"], "key").collect()}
     mail = re.search(r"\S+@\S+?\.com", out[0])[0]
     assert mail in out[1] and mail != "ann.lee@mail.example.com" and out[2] is None and out[3] == texts[3]
-    assert re.search(r"card \d{16}; Mrs (\w+) [A-Z][a-z]{4}, (\d+\.){3}\d+$", out[1])[1] in personal_data.GIVEN_NAMES["female latin"]
+    assert re.search(r"card \d{16}; Mrs (\w+) [A-Z][a-z]+, (\d+\.){3}\d+$", out[1])[1] in personal_data.GIVEN_NAMES["female latin"]
     assert not any(x in out[0] + out[1] for x in ("555-0143", "4000123412341234", "Smith", "10.1.2.3"))
 
 
-def surrogates(spark, *texts):
+def is_family_name(name, kind="latin"):
+    begin, end = (x.replace(" ", "|") for x in personal_data.FAMILY_NAMES[kind])
+    return bool(re.fullmatch(f"(({begin})({end})-?)+", name))
+
+
+def surrogates(spark, *texts, key="key"):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return [r.text for r in sorted(personal_data.replace_personal_data(docs, ["doc_id"], "key").collect(), key=lambda r: r.row.doc_id)]
+    return [r.text for r in sorted(personal_data.replace_personal_data(docs, ["doc_id"], key).collect(), key=lambda r: r.row.doc_id)]
 
 
 def test_secrets_behind_names_in_any_case(spark):
@@ -190,7 +195,7 @@ def test_surrogates_in_every_script_and_for_values_without_letters(spark):
     texts = ["Herr Müüß", "Mrs Παπαδοπούλου", "password: ********", "token: ŐŰ漢字한국अआ", *(f"secret: {i}*****" for i in range(10))]
     out = surrogates(spark, *texts)
     assert len(set(out)) == len(texts) and not set(out) & set(texts)
-    assert re.fullmatch("Herr [A-Z][à-ÿß-žŉĸ]{3}", out[0]) and re.fullmatch(r"Mrs [Ͱ-Ͽ]{12}", out[1])
+    assert is_family_name(re.fullmatch("Herr (.+)", out[0])[1]) and re.fullmatch(r"Mrs [Ͱ-Ͽ]{12}", out[1])
     assert re.fullmatch(r"password: \w{12}", out[2]) and not set("ŐŰ漢字한국अआ") & set(out[3])
 
 
@@ -202,6 +207,20 @@ def test_bare_names_of_titled_people_get_the_same_surrogate(spark):
     assert "Smith" != family and other != "Groß" and out[1] == "Smith without a title"
 
 
+def test_family_names_are_names_and_stay_apart(spark):
+    # Made-up people: 1,200 families, more than there are simple surrogates, and 60 members of one of them.
+    letters = "abcdefghijklmnopqrst"
+    families = ["N" + letters[i // 400] + letters[i // 20 % 20] + letters[i % 20] for i in range(1200)]
+    members = ["T" + letters[i // 20] + letters[i % 20] for i in range(60)]
+    texts = [f"Mr {f}" for f in families] + [f"Mr {m} {families[0]}" for m in members] + ["Госпожа Анна Смирнова", "Господин Смирнов"]
+    out = surrogates(spark, *texts, key="it's a \\ key")
+    assert len(set(out)) == len(texts) and not set(out) & set(texts)
+    assert all(is_family_name(x.split()[-1]) for x in out[:1260])
+    assert {x.split()[-1] for x in out[1200:1260]} == {out[0].split()[-1]}
+    assert is_family_name(out[-2].split()[-1], "cyrillic female") and is_family_name(out[-1].split()[-1], "cyrillic")
+    assert surrogates(spark, texts[0], key="another")[0] != surrogates(spark, texts[0])[0]
+
+
 def test_page_text_leaves_out_boilerplate(spark):
     page = "<html><body><nav>Menu</nav><div class=sidebar>Side</div><main><p>First {0} &amp; text\n here<p>Second {0}</main><div id=comments>Bad</div></body></html>"
     pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(6)] + [(9, None, None), (10, "x", "")], "page_id long, url string, html string")

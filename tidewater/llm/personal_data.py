@@ -2,15 +2,16 @@
 
 Everything found is replaced by a value derived from it with a secret key: digits by digits, small
 letters by small ones, letters of a script by letters of that script, so length and punctuation stay.
-Addresses on the internet stay valid, and people keep their title and get a given name of the gender
-that it tells. One value gets the same surrogate in all documents, and a family name alone the same
-as behind a given name, so who is who can still be told. Surrogates that fall on each other or on a
+Addresses on the internet stay valid. People keep their title and get a given name of the gender that
+it tells and a family name of their script. One value gets the same surrogate in all documents, and a
+family name the same in all names that hold it, so who is who can still be told. Surrogates that fall on each other or on a
 value of the corpus are drawn again until all are distinct. Where a text names somebody with a title,
 the bare full, family and given name in the same text are replaced by those of the surrogate. All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import secrets
 import unicodedata
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,13 @@ GIVEN_NAMES = {  # by gender and script
     "female cyrillic": "Анна Вера Елена Ирина Лариса Мария Нина Ольга Софья Юлия",
     "male cyrillic": "Антон Борис Виктор Иван Игорь Лев Максим Олег Павел Пётр",
 }
+FAMILY_NAMES = {  # beginnings and endings by script
+    "latin": ("Ash Beck Birk Black Brad Brook Cald Dal East Elm Fair Green Hart Haw Hazel Hol Kirk Lang Lind Marsh North Oak "
+              "Pres Red Rock Shel South Stan Thorn Wake West White Win Wood",
+              "berg brook burn bury by den dale field ford gate ham hurst land ley man mark mere more stone ton wall ward well wick worth"),
+    "cyrillic": ("Берёз Ветр Волк Гром Дуб Зим Клён Луг Мороз Озер Орл Песк Сад Сокол Степн Холм", "ин ов овский овцев"),
+    "cyrillic female": ("Берёз Ветр Волк Гром Дуб Зим Клён Луг Мороз Озер Орл Песк Сад Сокол Степн Холм", "ина ова овская овцева"),
+}
 PATTERN = r"(?<!\w)(?:" + "|".join([
     r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",  # mail addresses
     r"(?<!\.)(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)",  # internet addresses
@@ -57,8 +65,8 @@ def _alphabets() -> str:
     return " ".join(k for k in kinds.values() if len(k) > 1)
 
 
-def _redrawn(value: str, seed: str) -> str:
-    """SQL for a value with each letter and digit replaced by one of its kind, drawn by a hash.
+def _redrawn(value: str) -> str:
+    """SQL for a value with each letter and digit replaced by one of its kind, drawn by ``seed``.
 
     Letters of scripts without an alphabet here become Latin ones. A value without letters and digits
     becomes a word, and one that was drawn in vain many times grows, so there is always a free surrogate.
@@ -70,40 +78,65 @@ def _redrawn(value: str, seed: str) -> str:
     cases += "".join(rf" WHEN c RLIKE r'\p{{Is{script}}}' THEN {one_of(kind)}" for script, kind in _LARGE_SCRIPTS.items())
     other = f"get(transform(filter(split('{_alphabets()}', ' '), k -> contains(k, c)), k -> substr(k, CAST({draw} % length(k) AS int) + 1, 1)), 0)"
     base = rf"concat(CASE WHEN {value} RLIKE r'[\p{{L}}\p{{N}}]' THEN {value} ELSE '{'x' * 12}' END, repeat('x', attempt - 20))"
-    return f"array_join(transform(split({base}, ''), (c, i) -> CASE {cases} ELSE coalesce({other}, {one_of(_LETTERS[1])}) END), '')".replace("seed", seed)
+    return f"array_join(transform(split({base}, ''), (c, i) -> CASE {cases} ELSE coalesce({other}, {one_of(_LETTERS[1])}) END), '')"
+
+
+def _one_of(words: str, *draw: str) -> str:
+    """SQL for one of some words, drawn by ``seed`` and the given values."""
+    return f"element_at(split('{words}', ' '), CAST(pmod(xxhash64({', '.join(('seed', *draw))}), {len(words.split())}) AS int) + 1)"
+
+
+def _family_name() -> Column:
+    """A family name for ``value``, a family name; after vain attempts a double one, then longer ones, so there is always a free one."""
+    made = {kind: f"array_join(transform(sequence(0, attempt div 3), i -> concat({_one_of(begin, 'i', '1')}, {_one_of(end, 'i', '2')})), '-')"
+            for kind, (begin, end) in FAMILY_NAMES.items()}
+    return F.expr(rf"""CASE WHEN value RLIKE r'^\p{{IsCyrillic}}+[ая]$' THEN {made['cyrillic female']} WHEN value RLIKE r'^\p{{IsCyrillic}}+$' THEN {made['cyrillic']}
+        WHEN value RLIKE r'^\p{{IsLatin}}+$' THEN {made['latin']} ELSE {_redrawn('value')} END""")
 
 
-def _surrogate(key: str) -> Column:
-    """A surrogate for ``value`` at the given ``attempt``."""
-    seed = f"concat_ws('|', '{key}', value, attempt)"
+def _person() -> Column:
+    """Title, given names and the new ``family`` name for ``value``; more given names after vain attempts."""
     lists = " ".join(
         f"WHEN value RLIKE r'^({FEMALE_TITLES if kind.startswith('female') else MALE_TITLES})\\.? ' AND "
-        f"{'' if kind.endswith('cyrillic') else 'NOT '}value RLIKE r'\\p{{IsCyrillic}}' THEN split('{names}', ' ')"
+        f"{'' if kind.endswith('cyrillic') else 'NOT '}value RLIKE r'\\p{{IsCyrillic}}' THEN {_one_of(names, 'i')}"
         for kind, names in GIVEN_NAMES.items())
-    family = "element_at(split(value, ' '), -1)"
-    given = f"element_at(CASE {lists} END, CAST(abs(xxhash64({seed})) % 10 AS int) + 1)"
-    person = (f"concat_ws(' ', split(value, ' ')[0], CASE WHEN size(split(value, ' ')) > 2 THEN {given} END, "
-              + _redrawn(family, f"concat_ws('|', '{key}', {family}, CASE WHEN attempt > 9 OR size(split(value, ' ')) < 3 THEN attempt ELSE 0 END)") + ")")
-    octets = f"array_join(transform(sequence(1, 4), i -> CAST(abs(xxhash64({seed}, i)) % 254 + 1 AS string)), '.')"
-    mail = f"concat({_redrawn('''substring_index(value, '.', size(split(value, r'[.]')) - 1)''', seed)}, '.', substring_index(value, '.', -1))"
-    return F.expr(rf"CASE WHEN value RLIKE r'{_TITLED}' THEN {person} WHEN value RLIKE r'^(\d+\.){{3}}\d+$' THEN {octets} "
-                  rf"WHEN contains(value, '@') THEN {mail} ELSE {_redrawn('value', seed)} END")
+    given = f"array_join(transform(sequence(0, attempt div 10), i -> CASE {lists} END), ' ')"
+    return F.expr(f"concat_ws(' ', split(value, ' ')[0], CASE WHEN size(split(value, ' ')) > 2 THEN {given} END, family)")
 
 
-def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(value, new) for distinct values: no two surrogates are equal, and none is a value itself."""
-    drawn = values.select("value", F.lit(0).alias("attempt")).checkpoint()
+def _thing() -> Column:
+    """A surrogate for ``value``, an address, number or secret."""
+    octets = "array_join(transform(sequence(1, 4), i -> CAST(abs(xxhash64(seed, i)) % 254 + 1 AS string)), '.')"
+    mail = f"concat({_redrawn("substring_index(value, '.', size(split(value, r'[.]')) - 1)")}, '.', substring_index(value, '.', -1))"
+    return F.expr(rf"CASE WHEN value RLIKE r'^(\d+\.){{3}}\d+$' THEN {octets} WHEN contains(value, '@') THEN {mail} ELSE {_redrawn('value')} END")
+
+
+def _drawn_apart(values: DataFrame, key: str, surrogate: Column) -> DataFrame:
+    """(value, new) for distinct values: no two surrogates are equal, and none is a value itself.
+
+    ``surrogate`` may use ``attempt``, ``seed`` (a digest of key, value and attempt) and all columns of ``values``.
+    """
+    drawn = values.withColumn("attempt", F.lit(0)).checkpoint()
     while True:
-        made = drawn.withColumn("new", _surrogate(key)).checkpoint()
+        made = drawn.withColumn("seed", F.sha2(F.concat_ws("|", F.lit(key), "value", "attempt"), 256)).withColumn("new", surrogate).drop("seed").checkpoint()
         taken = (
-            made.select("new", "value").union(values.select(F.col("value").alias("new"), F.lit(None).cast("string").alias("value")))
+            made.select("new", "value").union(drawn.select(F.col("value").alias("new"), F.lit(None).cast("string").alias("value")))
             .groupBy("new").agg(F.min("value").alias("first"), F.count("*").alias("n"), F.count_if(F.col("value").isNull()).alias("real"))
             .where("n > 1 AND first IS NOT NULL")
         )
-        again = F.coalesce((F.col("real") > 0) | (F.col("value") != F.col("first")), F.lit(False))
         if taken.isEmpty():
             return made.select("value", "new")
-        drawn = made.join(taken, "new", "left").select("value", (F.col("attempt") + again.cast("int")).alias("attempt")).checkpoint()
+        again = F.coalesce((F.col("real") > 0) | (F.col("value") != F.col("first")), F.lit(False))
+        drawn = made.join(taken, "new", "left").withColumn("attempt", F.col("attempt") + again.cast("int")).select(drawn.columns).checkpoint()
+
+
+def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """(value, new) for distinct values: no two surrogates are equal, and none is a value itself."""
+    titled = F.col("value").rlike(_TITLED)
+    people = values.where(titled).select("value", F.element_at(F.split("value", " "), -1).alias("own"))
+    families = _drawn_apart(people.select(F.col("own").alias("value")).distinct(), key, _family_name())
+    named = people.join(families.select(F.col("value").alias("own"), F.col("new").alias("family")), "own").select("value", "family")
+    return _drawn_apart(named, key, _person()).union(_drawn_apart(values.where(~titled), key, _thing()))
 
 
 def _with_bare_names(some: DataFrame) -> DataFrame:
@@ -144,7 +177,10 @@ def replace_personal_data(docs: DataFrame, columns: list[str], key: str, text: s
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates for personal data; the key comes from ``spark.tidewater.surrogateKey``."""
+    """Every document with surrogates for personal data.
+
+    The key comes from ``spark.tidewater.surrogateKey``. Without it a new one is drawn, so surrogates differ from run to run.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    key = spark.conf.get("spark.tidewater.surrogateKey", "change me")
+    key = spark.conf.get("spark.tidewater.surrogateKey", None) or secrets.token_hex(32)
     return replace_personal_data(docs, ["doc_id"], key).select("row.doc_id", "text", "n_replaced")
